@@ -112,3 +112,28 @@ def sum_or_null(c: str | Column) -> Column:
 def sum_zero_filled(c: str | Column) -> Column:
     """Sum counting null as 0."""
     return F.sum(F.coalesce(col_(c), F.lit(0.0)))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (timestamp_ntz, no zone rules)."""
+    return F.timestamp_diff("SECOND", col_(start), col_(end))
+
+
+def trunc_hour(c: str | Column) -> Column:
+    """The clock hour holding a timestamp_ntz, computed without any time zone."""
+    c = col_(c)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.second(c).cast("decimal(8,6)"))
+
+
+def trunc_minute(c: str | Column) -> Column:
+    """The minute holding a timestamp_ntz, computed without any time zone."""
+    c = col_(c)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.second(c).cast("decimal(8,6)"))
+
+
+def add_minutes(c: str | Column, minutes: str | Column) -> Column:
+    return F.timestamp_add("MINUTE", col_(minutes), col_(c))
+
+
+def add_hours(c: str | Column, hours: str | Column) -> Column:
+    return F.timestamp_add("HOUR", col_(hours), col_(c))

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import reports
+from gridflow.operators import analytics, reports
 from gridflow.operators.silver import build_silver
 from gridflow.plans import jobs
 from gridflow.plans.lakehouse import Lakehouse
@@ -82,3 +82,116 @@ def run_layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     lake = fresh_lakehouse(spark, "audit")
     jobs.full_rebuild(GridTables(spark, folder), lake)
     return lake.row_counts()
+
+
+# -- analytics over silver ----------------------------------------------------
+
+
+def _feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return grid_tables(spark, folder).grid_feeds
+
+
+def run_interval_weighted_energy(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.interval_weighted_energy(silver_of(spark, folder))
+
+
+def run_hourly_resample(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_resample(silver_of(spark, folder))
+
+
+def run_demand_supply_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.demand_supply_gap(silver_of(spark, folder))
+
+
+def run_import_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.import_share_monthly(silver_of(spark, folder))
+
+
+def run_daily_import_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_import_totals(silver_of(spark, folder))
+
+
+def run_renewable_share_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.renewable_share_daily(silver_of(spark, folder))
+
+
+def run_fuel_mix_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fuel_mix_share_monthly(silver_of(spark, folder))
+
+
+def run_load_shedding_events(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.load_shedding_events(silver_of(spark, folder))
+
+
+def run_shedding_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.shedding_duration_histogram(analytics.load_shedding_events(silver_of(spark, folder)))
+
+
+def run_peak_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.peak_hour_profile(silver_of(spark, folder))
+
+
+def run_daily_peak_time(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_peak_time(silver_of(spark, folder))
+
+
+def run_rolling_7day_generation(spark: SparkSession, folder: str) -> DataFrame:
+    daily = reports.daily_generation_mix(silver_of(spark, folder))
+    return analytics.rolling_7day_generation(daily)
+
+
+def run_month_over_month_demand(spark: SparkSession, folder: str) -> DataFrame:
+    monthly = reports.monthly_demand_summary(silver_of(spark, folder))
+    return analytics.month_over_month_demand(monthly)
+
+
+def run_top_shedding_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_shedding_days(silver_of(spark, folder))
+
+
+def run_yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.yearly_summary(silver_of(spark, folder))
+
+
+def run_readings_in_utc(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.readings_in_utc(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_area_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.area_hourly_rollup(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_anomalous_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.anomalous_days(silver_of(spark, folder))
+
+
+def run_gap_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.gap_interpolation(analytics.hourly_resample(silver_of(spark, folder)))
+
+
+def run_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.minute_bars(silver_of(spark, folder))
+
+
+def run_capacity_factor_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.capacity_factor_daily(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_generation_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.generation_balance_check(silver_of(spark, folder))
+
+
+def run_remarks_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.remarks_profile(silver_of(spark, folder))
+
+
+def run_feed_daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.feed_daily_completeness(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.reading_gaps(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_readings_outside_service(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.readings_outside_service(silver_of(spark, folder), _feeds(spark, folder))
