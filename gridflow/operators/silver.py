@@ -182,16 +182,10 @@ def with_month(df: DataFrame, ts_col: str = "datetime") -> DataFrame:
     return df.withColumn("month", month_of(ts_col))
 
 
-# Reference SQL (DuckDB dialect) for silver without its load time, over the
-# tables raw_readings and landed_files; tests compare build_silver with it.
-SILVER_READINGS_SQL = r"""
-SELECT feed_code, datetime, generation_mw, demand_mw, load_shedding, gas, liquid_fuel,
-       coal, hydro, solar, wind, india_bheramara_hvdc, india_tripura, india_adani, nepal,
-       remarks, source_file, source_line
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY feed_code, datetime ORDER BY arrival, source_file, source_line) AS rn
-  FROM (
+# Reference SQL (DuckDB dialect) for the typed candidate lines silver chooses
+# among: usable lines with a readable instant, before deduplication.
+SILVER_CANDIDATES_SQL = r"""
+SELECT * FROM (
     SELECT
       upper(regexp_replace(r.feed_code, '^\s+|\s+$', '', 'g')) AS feed_code,
       CASE WHEN regexp_full_match(r.datetime,
@@ -221,8 +215,20 @@ FROM (
       FROM landed_files WHERE NOT is_dir GROUP BY file_name
     ) a ON a.file_name = r.file_name
     WHERE a.ok AND r.n_fields = 16
-  ) typed
-  WHERE datetime IS NOT NULL
+) typed
+WHERE datetime IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect) for silver without its load time, over the
+# tables raw_readings and landed_files; tests compare build_silver with it.
+SILVER_READINGS_SQL = f"""
+SELECT feed_code, datetime, generation_mw, demand_mw, load_shedding, gas, liquid_fuel,
+       coal, hydro, solar, wind, india_bheramara_hvdc, india_tripura, india_adani, nepal,
+       remarks, source_file, source_line
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY feed_code, datetime ORDER BY arrival, source_file, source_line) AS rn
+  FROM ({SILVER_CANDIDATES_SQL})
 ) ranked
 WHERE rn = 1
 """

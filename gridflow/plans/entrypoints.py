@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import analytics, reports
+from gridflow.operators import analytics, audits, declared, reports
 from gridflow.operators.silver import build_silver
 from gridflow.plans import jobs
 from gridflow.plans.lakehouse import Lakehouse
@@ -195,3 +195,68 @@ def run_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_readings_outside_service(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.readings_outside_service(silver_of(spark, folder), _feeds(spark, folder))
+
+
+# -- source-quality audits ------------------------------------------------------
+
+
+def run_bad_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.bad_value_audit(t.raw_readings, t.landed_files)
+
+
+def run_feed_code_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.feed_code_conformance(t.raw_readings, t.grid_feeds)
+
+
+def run_duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.duplicate_conflicts(t.raw_readings, t.landed_files)
+
+
+def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.late_arrivals(silver_of(spark, folder), t.landed_files)
+
+
+def run_header_validation(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.header_validation(t.raw_readings, t.landed_files)
+
+
+def run_duplicate_file_content(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.duplicate_file_content(t.raw_readings, t.landed_files)
+
+
+def run_arrival_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return audits.arrival_volume_daily(t.raw_readings, t.landed_files, silver_of(spark, folder))
+
+
+# -- the declared-table load ------------------------------------------------------
+
+
+def run_required_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return declared.required_violations(t.raw_readings, t.landed_files)
+
+
+def run_sql_path_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the declared silver rows into a fixed-DDL table and return it."""
+    t = grid_tables(spark, folder)
+    lake = fresh_lakehouse(spark, "declared")
+    lake.create_layers()
+    rows = declared.declared_silver_rows(t.raw_readings, t.landed_files)
+    return declared.insert_declared(spark, lake.table("silver", "readings_declared"), rows)
+
+
+def run_sql_path_daily_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared path's daily mix, stored with CREATE TABLE AS SELECT."""
+    t = grid_tables(spark, folder)
+    lake = fresh_lakehouse(spark, "declared_mix")
+    lake.create_layers()
+    rows = declared.declared_silver_rows(t.raw_readings, t.landed_files)
+    stored = declared.insert_declared(spark, lake.table("silver", "readings_declared"), rows)
+    return lake.create_table_as("gold", "daily_generation_mix", reports.daily_generation_mix(stored))

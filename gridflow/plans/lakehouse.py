@@ -115,6 +115,16 @@ class Lakehouse:
         self.write_table(*SILVER_TABLE, laid_out, partition_by=["month"])
         return self.read_silver()
 
+    def create_table_as(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Store a query result under the query's own schema (CREATE TABLE AS SELECT)."""
+        self.ensure_layers()
+        view = f"ctas_{self.prefix}{layer}_{name}"
+        df.createOrReplaceTempView(view)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, name)}")
+        self.spark.sql(f"CREATE TABLE {self.table(layer, name)} USING parquet AS SELECT * FROM {view}")
+        self.spark.catalog.dropTempView(view)
+        return self.read(layer, name)
+
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.table(*SILVER_TABLE)).select(*SILVER_COLUMNS)
 
