@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators import analytics, audits, declared, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import jobs
+from gridflow.plans import incremental, jobs
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
 from gridflow.sources.tables import GridTables, grid_tables
@@ -50,12 +50,12 @@ def run_build_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_daily_generation_mix(spark: SparkSession, folder: str) -> DataFrame:
     lake, silver = stored_silver(spark, folder, "daily")
-    return lake.write_table("gold", "daily_generation_mix", reports.daily_generation_mix(silver))
+    return lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver))
 
 
 def run_monthly_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     lake, silver = stored_silver(spark, folder, "monthly")
-    return lake.write_table("gold", "monthly_demand_summary", reports.monthly_demand_summary(silver))
+    return lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver))
 
 
 def run_monthly_net_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run_monthly_net_outages(spark: SparkSession, folder: str) -> DataFrame:
 def run_daily_vs_monthly(spark: SparkSession, folder: str) -> DataFrame:
     lake, _ = stored_silver(spark, folder, "vsmonthly")
     jobs.build_gold(lake)
-    return lake.read("gold", "daily_vs_monthly")
+    return lake.read_gold("daily_vs_monthly")
 
 
 def run_build_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,3 +260,36 @@ def run_sql_path_daily_mix(spark: SparkSession, folder: str) -> DataFrame:
     rows = declared.declared_silver_rows(t.raw_readings, t.landed_files)
     stored = declared.insert_declared(spark, lake.table("silver", "readings_declared"), rows)
     return lake.create_table_as("gold", "daily_generation_mix", reports.daily_generation_mix(stored))
+
+
+# -- layers, incremental loads and reads --------------------------------------------
+
+
+def run_layer_reset(spark: SparkSession, folder: str) -> DataFrame:
+    lake = fresh_lakehouse(spark, "reset")
+    jobs.full_rebuild(GridTables(spark, folder), lake)
+    return jobs.layer_reset(lake, "silver")
+
+
+def run_truncate_layers(spark: SparkSession, folder: str) -> DataFrame:
+    lake = fresh_lakehouse(spark, "truncate")
+    jobs.full_rebuild(GridTables(spark, folder), lake)
+    return jobs.truncate_layers(lake)
+
+
+def run_time_range_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The central feed's readings for March 2024, read from stored silver."""
+    lake, _ = stored_silver(spark, folder, "range")
+    return lake.read_silver_range("NCC-MAIN", "2024-03-01 00:00:00", "2024-04-01 00:00:00")
+
+
+def run_append_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    lake = fresh_lakehouse(spark, "append")
+    return incremental.append_and_refresh(GridTables(spark, folder), lake)
+
+
+def run_silver_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest newly named CSV arrival into the silver of everything before it."""
+    t = GridTables(spark, folder)
+    lake = fresh_lakehouse(spark, "merge")
+    return incremental.silver_merge_batch(t, lake, incremental.latest_new_file(t.landed_files))

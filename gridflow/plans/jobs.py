@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.functions.expressions import month_of, parse_reading_time
 from gridflow.operators import reports
 from gridflow.operators.bronze import accepted_files, bronze_lines, classify_bronze
 from gridflow.operators.silver import build_silver, silver_drop_counts, silver_from_candidates
@@ -43,20 +44,35 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     The daily-against-monthly table joins the two stored gold tables instead
     of recomputing them from silver.
     """
-    silver = lake.read_silver()
-    lake.write_table("gold", "daily_generation_mix", reports.daily_generation_mix(silver))
-    lake.write_table("gold", "monthly_demand_summary", reports.monthly_demand_summary(silver))
-    daily = lake.read("gold", "daily_generation_mix")
-    monthly = lake.read("gold", "monthly_demand_summary")
-    lake.write_table("gold", "daily_vs_monthly", reports.daily_vs_monthly(daily, monthly))
+    refresh_gold(lake, lake.read_silver())
     return lake.row_counts(["daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly"])
 
 
+def refresh_gold(lake: Lakehouse, silver: DataFrame, months: list | None = None) -> None:
+    """Write the three gold tables from ``silver``: in full, or only ``months``."""
+    lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver), months)
+    lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver), months)
+    daily = lake.read_gold("daily_generation_mix")
+    monthly = lake.read_gold("monthly_demand_summary")
+    if months is not None:
+        daily = daily.where(F.trunc("day", "month").isin(months))
+        monthly = monthly.where(F.col("month").isin(months))
+    vs = reports.daily_vs_monthly(daily, monthly)
+    lake.write_gold("daily_vs_monthly", vs, months)
+
+
+def bronze_partitioned(lines: DataFrame, batch: str) -> DataFrame:
+    """Add bronze's partition columns: the month the instant names, and the batch."""
+    return lines.withColumn("month", month_of(parse_reading_time("datetime"))).withColumn(
+        "load_batch", F.lit(batch)
+    )
+
+
 def load_bronze(tables: GridTables, lake: Lakehouse, batch: str = "full") -> DataFrame:
     """Replace bronze with the lines of every accepted landed file."""
     files = accepted_files(tables.landed_files)
-    lines = bronze_lines(tables.raw_readings, files).withColumn("load_batch", F.lit(batch))
-    return lake.write_table(*BRONZE_TABLE, lines, partition_by=["load_batch"])
+    lines = bronze_partitioned(bronze_lines(tables.raw_readings, files), batch)
+    return lake.write_table(*BRONZE_TABLE, lines, partition_by=["month", "load_batch"])
 
 
 def silver_from_bronze(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -78,6 +94,34 @@ def full_rebuild(tables: GridTables, lake: Lakehouse, loaded_at: dt.datetime | N
     return audit
 
 
+def layer_reset(lake: Lakehouse, layer: str = "silver") -> DataFrame:
+    """Create missing layer namespaces, then drop ``layer`` with all its tables
+    and recreate it empty; returns (layer, n_tables) per namespace."""
+    lake.create_layers()
+    lake.reset_layer(layer)
+    rows = [(name, lake.table_count(name)) for name in ("bronze", "silver", "gold")]
+    return lake.spark.createDataFrame(rows, "layer string, n_tables bigint")
+
+
+def truncate_layers(lake: Lakehouse) -> DataFrame:
+    """Empty every layer table, keeping its definition; returns (tbl, n,
+    same_columns) per table."""
+    before = {}
+    for label, layer, name in lake.layer_tables():
+        before[label] = [(f.name, f.dataType.simpleString()) for f in lake.read(layer, name).schema.fields]
+    for _, layer, name in lake.layer_tables():
+        lake.truncate(layer, name)
+    parts = []
+    for label, layer, name in lake.layer_tables():
+        t = lake.read(layer, name)
+        same = [(f.name, f.dataType.simpleString()) for f in t.schema.fields] == before[label]
+        parts.append(t.agg(F.count("*").alias("n")).select(F.lit(label).alias("tbl"), "n", F.lit(same).alias("same_columns")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     from gridflow.session import local_session
     from gridflow.sources.tables import grid_tables

@@ -2,13 +2,16 @@
 
 Layout:
 
-- ``bronze.readings_raw``: text lines of accepted files, partitioned by load
-  batch, with each file's arrival time.
+- ``bronze.readings_raw``: text lines of accepted files with each file's
+  arrival time, partitioned by the month their instant names (null when it
+  cannot be read) and by load batch, so a replayed batch rewrites only its
+  own partitions and a refresh reads only the months it touches.
 - ``silver.readings``: typed readings partitioned by month and sorted by feed
   and instant inside each file, so a time-range read prunes whole months and
   skips row groups by their min/max statistics.
 - ``gold.daily_generation_mix``, ``gold.monthly_demand_summary``,
-  ``gold.daily_vs_monthly``.
+  ``gold.daily_vs_monthly``, each partitioned by month so that an incremental
+  refresh replaces only the months a batch touched.
 
 Writing a layer and reading it back also cuts the plan's lineage, so a lost
 executor never forces a recompute from the landed files.
@@ -125,6 +128,44 @@ class Lakehouse:
         self.spark.catalog.dropTempView(view)
         return self.read(layer, name)
 
+    def overwrite_partitions(self, layer: str, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replace only the partitions present in ``df`` (dynamic overwrite);
+        create the table on first use."""
+        self.ensure_layers()
+        table = self.table(layer, name)
+        if not self.spark.catalog.tableExists(table):
+            df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
+            return
+        cols = self.spark.table(table).columns
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*cols).write.insertInto(table, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
+
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Append rows to an existing table (positional, in table column order)."""
+        table = self.table(layer, name)
+        df.select(*self.spark.table(table).columns).write.mode("append").insertInto(table)
+
+    def write_gold(self, name: str, df: DataFrame, months: list | None = None) -> DataFrame:
+        """Store a gold table partitioned by month; with ``months``, replace
+        only those months."""
+        pm = F.col("month") if "month" in df.columns else F.trunc("day", "month")
+        out = df.withColumn("_pm", pm)
+        if months is None:
+            self.write_table("gold", name, out, partition_by=["_pm"])
+        else:
+            self.overwrite_partitions("gold", name, out, ["_pm"])
+        return self.read_gold(name)
+
+    def read_gold(self, name: str) -> DataFrame:
+        """A gold table without its partition column."""
+        t = self.read("gold", name)
+        return t.drop("_pm")
+
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.table(*SILVER_TABLE)).select(*SILVER_COLUMNS)
 
@@ -168,7 +209,7 @@ class Lakehouse:
             if not self.has_table(layer, name):
                 continue
             parts.append(
-                self.read(layer, name).agg(F.count("*").alias("n")).select(
+                self.spark.table(self.table(layer, name)).agg(F.count("*").alias("n")).select(
                     F.lit(label).alias("tbl"), "n"
                 )
             )
