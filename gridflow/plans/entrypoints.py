@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import analytics, audits, declared, reports
+from gridflow.operators import analytics, approx, audits, declared, reports
 from gridflow.operators.silver import build_silver
 from gridflow.plans import incremental, jobs
 from gridflow.plans.lakehouse import Lakehouse
@@ -293,3 +293,24 @@ def run_silver_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = GridTables(spark, folder)
     lake = fresh_lakehouse(spark, "merge")
     return incremental.silver_merge_batch(t, lake, incremental.latest_new_file(t.landed_files))
+
+
+# -- sketches and samples --------------------------------------------------------
+
+
+def run_approx_distinct_instants(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return approx.approx_distinct_instants(t.raw_readings, t.landed_files)
+
+
+def run_approx_demand_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_demand_percentiles(silver_of(spark, folder))
+
+
+def run_approx_heavy_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_feeds(grid_tables(spark, folder).raw_readings)
+
+
+def run_sampled_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return approx.sampled_quality_audit(t.raw_readings, t.landed_files)
