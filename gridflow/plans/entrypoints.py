@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators import analytics, approx, audits, declared, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import incremental, jobs
+from gridflow.plans import incremental, jobs, replay
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
+from gridflow.sources import jdbc
 from gridflow.sources.tables import GridTables, grid_tables
 
 
@@ -314,3 +315,24 @@ def run_approx_heavy_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def run_sampled_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = grid_tables(spark, folder)
     return approx.sampled_quality_audit(t.raw_readings, t.landed_files)
+
+
+# -- replay split and connectors ------------------------------------------------------
+
+# In-process Derby: a database only this process sees, opened without a server or port.
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def run_ordered_split(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    out = new_run_dir(spark, "split") + "/parts"
+    return replay.ordered_split(spark, t.raw_readings, t.landed_files, out)
+
+
+def run_jdbc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver through an in-process Derby table: append, append, overwrite."""
+    url = f"jdbc:derby:memory:gridflow_{uuid.uuid4().hex[:8]};create=true"
+    silver = silver_of(spark, folder)
+    lake = fresh_lakehouse(spark, "jdbc")
+    stored = lake.write_silver(silver)
+    return jdbc.jdbc_round_trip(spark, stored, url, "silver_readings", {"driver": DERBY_DRIVER})
