@@ -49,3 +49,32 @@ def local_session(app_name: str = "gridflow", cores: str = "*") -> SparkSession:
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable on the executors (once per context).
+
+    Functions run by Pandas UDFs are pickled by reference to their module, so
+    the workers must import the package: it is zipped on the driver and
+    shipped with ``addPyFile``, Spark's own way to distribute Python code.
+    """
+    import importlib
+    import zipfile
+
+    module = importlib.import_module(package) if isinstance(package, str) else package
+    name = module.__name__.split(".")[0]
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_gridflow_shipped", set())
+    if name in shipped:
+        return
+    root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="gridflow-py-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    shipped.add(name)
+    sc._gridflow_shipped = shipped
