@@ -137,13 +137,16 @@ class Lakehouse:
             df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
             return
         cols = self.spark.table(table).columns
+        # The write runs in the DataFrame's own session (a stream's micro-batch
+        # has a cloned one), so the overwrite mode is set there.
+        conf = df.sparkSession.conf
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        previous = conf.get(key)
+        conf.set(key, "dynamic")
         try:
             df.select(*cols).write.insertInto(table, overwrite=True)
         finally:
-            self.spark.conf.set(key, previous)
+            conf.set(key, previous)
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Append rows to an existing table (positional, in table column order)."""
