@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import analytics, approx, audits, declared, reports
+from gridflow.operators import analytics, approx, audits, declared, models, reports
 from gridflow.operators.silver import build_silver
 from gridflow.plans import incremental, jobs, replay
 from gridflow.plans.lakehouse import Lakehouse
@@ -336,3 +336,20 @@ def run_jdbc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     lake = fresh_lakehouse(spark, "jdbc")
     stored = lake.write_silver(silver)
     return jdbc.jdbc_round_trip(spark, stored, url, "silver_readings", {"driver": DERBY_DRIVER})
+
+
+# -- models ---------------------------------------------------------------------------
+
+
+def run_kmeans_daily_load_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    hourly = analytics.hourly_resample(silver_of(spark, folder))
+    return models.kmeans_profiles(models.daily_profiles(hourly))
+
+
+def run_demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    lake, silver = stored_silver(spark, folder, "forecast")
+    return models.demand_forecast(analytics.hourly_resample(silver), silver)
+
+
+def run_shedding_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.shedding_risk(silver_of(spark, folder))
