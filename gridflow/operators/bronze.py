@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.silver import classify, first_arrival
-from gridflow.schema import EXPECTED_HEADER, READING_FIELDS
+from gridflow.functions.expressions import clean_remark, parse_measure
+from gridflow.operators.silver import TIE_BREAK, classify, first_arrival
+from gridflow.schema import EXPECTED_HEADER, MEASURES, READING_FIELDS
 
 BRONZE_COLUMNS = ["file_name", "line_no", "n_fields", *READING_FIELDS, "arrival"]
 
@@ -42,7 +43,12 @@ def bronze_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Text lines of ``files`` (file_name, arrival), deduplicated within each file
     on the raw feed code and instant text, keeping the lowest line number."""
     lines = raw.join(files.select("file_name", "arrival"), "file_name", "inner")
-    kept = first_arrival(lines, ["file_name", "feed_code", "datetime"], order=["line_no"])
+    # Ties on a repeated line number go to the same copy silver would prefer.
+    typed = lines.withColumns({f"_t_{m}": parse_measure(m) for m in MEASURES}).withColumn(
+        "_t_remarks", clean_remark("remarks")
+    )
+    order = ["line_no", *[f"_t_{c}" for c in TIE_BREAK]]
+    kept = first_arrival(typed, ["file_name", "feed_code", "datetime"], order=order)
     return kept.select(*BRONZE_COLUMNS)
 
 

@@ -36,7 +36,12 @@ FIELD_COUNT = "field_count"
 BAD_DATETIME = "bad_datetime"
 DUPLICATE = "duplicate"
 
-ARRIVAL_ORDER = ["arrival", "file_name", "line_no"]
+# Lines are taken in arrival order: the file's earliest arrival, file name,
+# line number. A re-delivered file may repeat a line number with other
+# values; such ties are broken by the typed values themselves (nulls last),
+# so the choice never depends on how the data is partitioned.
+TIE_BREAK = [*MEASURES, "remarks"]
+ARRIVAL_ORDER = ["arrival", "file_name", "line_no", *TIE_BREAK]
 
 
 def file_arrivals(landed: DataFrame) -> DataFrame:
@@ -219,6 +224,8 @@ SELECT * FROM (
 WHERE datetime IS NOT NULL
 """
 
+TIE_BREAK_SQL = ", ".join(f"{c} NULLS LAST" for c in TIE_BREAK)
+
 # Reference SQL (DuckDB dialect) for silver without its load time, over the
 # tables raw_readings and landed_files; tests compare build_silver with it.
 SILVER_READINGS_SQL = f"""
@@ -227,7 +234,8 @@ SELECT feed_code, datetime, generation_mw, demand_mw, load_shedding, gas, liquid
        remarks, source_file, source_line
 FROM (
   SELECT *, row_number() OVER (
-           PARTITION BY feed_code, datetime ORDER BY arrival, source_file, source_line) AS rn
+           PARTITION BY feed_code, datetime
+           ORDER BY arrival, source_file, source_line, {TIE_BREAK_SQL}) AS rn
   FROM ({SILVER_CANDIDATES_SQL})
 ) ranked
 WHERE rn = 1

@@ -196,9 +196,14 @@ class ReadingStreamJob:
         """One row per quarantined line: its first reason and all its copies."""
         log = self.quarantine_log.read()
         first = F.min(F.struct("batch_id", "reason"))
-        return log.groupBy("file_name", "line_no").agg(
+        lines = log.groupBy("file_name", "line_no").agg(
             first["reason"].alias("reason"), F.sum("occurrences").cast("long").alias("occurrences")
-        ).select(*QUARANTINE_COLUMNS)
+        )
+        # A line number repeated with other values may have a copy in silver.
+        sources = self.silver_state.read().select(
+            F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")
+        )
+        return lines.join(sources, ["file_name", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS)
 
     def silver(self) -> DataFrame:
         return self.silver_state.read().select(*SILVER_COLUMNS)
