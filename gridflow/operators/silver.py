@@ -67,10 +67,23 @@ def classify_lines(raw: DataFrame, landed: DataFrame, *, strict_whole_numbers: b
     ``strict_whole_numbers`` parses the whole-number measures as the
     declared-table load does ('12.0' is null).
     """
-    lines = raw.join(file_arrivals(landed), "file_name", "left")
+    lines = spread_small_input(raw).join(file_arrivals(landed), "file_name", "left")
     return classify(lines, strict_whole_numbers=strict_whole_numbers)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is scanned by one task, and
+    then every regex and cast runs on one core. Large inputs arrive in many
+    splits and pass through unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify(lines: DataFrame, *, strict_whole_numbers: bool = False) -> DataFrame:
     """Type text lines that carry ``arrival`` and ``has_expected_header``.
 

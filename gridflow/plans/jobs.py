@@ -72,7 +72,10 @@ def load_bronze(tables: GridTables, lake: Lakehouse, batch: str = "full") -> Dat
     """Replace bronze with the lines of every accepted landed file."""
     files = accepted_files(tables.landed_files)
     lines = bronze_partitioned(bronze_lines(tables.raw_readings, files), batch)
-    return lake.write_table(*BRONZE_TABLE, lines, partition_by=["month", "load_batch"])
+    # Range partitioning keeps each write task inside a few months, so the
+    # month folders get few, large files instead of one file per task each.
+    laid_out = lines.repartitionByRange("month", "file_name", "line_no")
+    return lake.write_table(*BRONZE_TABLE, laid_out, partition_by=["month", "load_batch"])
 
 
 def silver_from_bronze(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

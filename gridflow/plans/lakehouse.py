@@ -157,7 +157,8 @@ class Lakehouse:
         """Store a gold table partitioned by month; with ``months``, replace
         only those months."""
         pm = F.col("month") if "month" in df.columns else F.trunc("day", "month")
-        out = df.withColumn("_pm", pm)
+        # A month of gold is small (feeds x days): one file per month.
+        out = df.withColumn("_pm", pm).repartition("_pm")
         if months is None:
             self.write_table("gold", name, out, partition_by=["_pm"])
         else:
