@@ -2,7 +2,10 @@
 
 A landed entry is accepted when it is a file (not a directory) whose name ends
 in ``.csv`` and whose header is the expected one; each file name counts once,
-at its earliest arrival, so a re-delivered file loads nothing new. Within one
+at its earliest accepted arrival, so a re-delivered file loads nothing new
+(and a name whose first copy was broken loads from its first good copy).
+Lines keep their file's earliest arrival over all entries as their arrival
+time, the order silver uses. Within one
 file, only the first line (lowest line number) of each raw feed code and raw
 instant text is kept. Lines with a wrong field count stay; silver drops them.
 """
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.expressions import clean_remark, parse_measure
-from gridflow.operators.silver import TIE_BREAK, classify, first_arrival
+from gridflow.operators.silver import TIE_BREAK, classify, file_arrivals, first_arrival
 from gridflow.schema import EXPECTED_HEADER, MEASURES, READING_FIELDS
 
 BRONZE_COLUMNS = ["file_name", "line_no", "n_fields", *READING_FIELDS, "arrival"]
@@ -24,18 +27,16 @@ def csv_entries(landed: DataFrame) -> DataFrame:
     return landed.where(~F.col("is_dir") & F.col("file_name").endswith(".csv"))
 
 
-def first_entries(landed: DataFrame) -> DataFrame:
-    """The earliest arrival of each ``*.csv`` file name (by modified_at, then file_id)."""
-    return first_arrival(csv_entries(landed), ["file_name"], order=["modified_at", "file_id"])
-
-
 def accepted_files(landed: DataFrame) -> DataFrame:
-    """Files to load: first arrivals whose header is the expected one.
+    """Files to load: the earliest entry of each name with the expected header.
 
-    Columns: file_id, file_name, arrival.
+    Columns: file_id, file_name, modified_at (of that entry), arrival (the
+    name's earliest arrival over all its entries).
     """
-    return first_entries(landed).where(F.col("header") == F.lit(EXPECTED_HEADER)).select(
-        "file_id", "file_name", F.col("modified_at").alias("arrival")
+    good = csv_entries(landed).where(F.col("header") == F.lit(EXPECTED_HEADER))
+    first = first_arrival(good, ["file_name"], order=["modified_at", "file_id"])
+    return first.select("file_id", "file_name", "modified_at").join(
+        file_arrivals(landed).select("file_name", "arrival"), "file_name", "left"
     )
 
 

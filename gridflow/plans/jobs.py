@@ -150,3 +150,51 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def _counts_sql(labels: list[str]) -> str:
+    from gridflow.operators.reports import DAILY_GENERATION_MIX_SQL, MONTHLY_DEMAND_SUMMARY_SQL
+    from gridflow.operators.silver import SILVER_READINGS_SQL
+    from gridflow.schema import EXPECTED_HEADER
+
+    parts = {
+        "bronze": f"""SELECT count(*) FROM (
+            SELECT r.file_name, row_number() OVER (
+              PARTITION BY r.file_name, r.feed_code, r.datetime ORDER BY r.line_no) AS rk
+            FROM raw_readings r JOIN (
+              SELECT DISTINCT file_name FROM landed_files
+              WHERE NOT is_dir AND file_name LIKE '%.csv' AND header = '{EXPECTED_HEADER}') a
+              ON a.file_name = r.file_name)
+            WHERE rk = 1""",
+        "silver": f"SELECT count(*) FROM ({SILVER_READINGS_SQL})",
+        "daily_generation_mix": f"SELECT count(*) FROM ({DAILY_GENERATION_MIX_SQL})",
+        "monthly_demand_summary": f"SELECT count(*) FROM ({MONTHLY_DEMAND_SUMMARY_SQL})",
+        "daily_vs_monthly": f"SELECT count(*) FROM ({DAILY_GENERATION_MIX_SQL})",
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS tbl, CAST(({parts[t]}) AS BIGINT) AS n" for t in labels)
+
+
+# Reference SQL (DuckDB dialect) for the row counts a full rebuild reports.
+FULL_REBUILD_SQL = _counts_sql(["bronze", "silver", "daily_generation_mix", "monthly_demand_summary"])
+
+# Reference SQL (DuckDB dialect) for the row counts of a gold rebuild.
+BUILD_GOLD_SQL = _counts_sql(["daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly"])
+
+# Reference SQL (DuckDB dialect) for the row-count audit of every layer table.
+LAYER_ROW_COUNTS_SQL = _counts_sql(
+    ["bronze", "silver", "daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly"]
+)
+
+# Reference SQL (DuckDB dialect) for the namespaces after resetting silver: one
+# bronze table, an empty silver namespace and the three gold tables.
+LAYER_RESET_SQL = """
+SELECT layer, CAST(n_tables AS BIGINT) AS n_tables
+FROM (VALUES ('bronze', 1), ('silver', 0), ('gold', 3)) t(layer, n_tables)
+"""
+
+# Reference SQL (DuckDB dialect) for the tables after truncation: empty, same columns.
+TRUNCATE_LAYERS_SQL = """
+SELECT tbl, CAST(0 AS BIGINT) AS n, true AS same_columns
+FROM (VALUES ('bronze'), ('silver'), ('daily_generation_mix'), ('monthly_demand_summary'),
+             ('daily_vs_monthly')) t(tbl)
+"""

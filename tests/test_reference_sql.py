@@ -7,7 +7,9 @@ import pytest
 
 from gridflow.operators import analytics, audits, declared, reports
 from gridflow.plans import entrypoints as ep
-from gridflow.plans import replay
+from gridflow.plans import incremental, jobs, replay
+from gridflow.operators.declared import DECLARED_COLUMNS
+from gridflow.operators.silver import SILVER_READINGS_SQL
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -51,6 +53,10 @@ CASES = {
     "required_violations": (ep.run_required_violations, declared.REQUIRED_VIOLATIONS_SQL),
     "sql_path_daily_mix": (ep.run_sql_path_daily_mix, declared.SQL_PATH_DAILY_MIX_SQL),
     "ordered_split": (ep.run_ordered_split, replay.ORDERED_SPLIT_SQL),
+    "full_rebuild": (ep.run_full_rebuild, jobs.FULL_REBUILD_SQL),
+    "build_gold": (ep.run_build_gold, jobs.BUILD_GOLD_SQL),
+    "layer_row_counts": (ep.run_layer_row_counts, jobs.LAYER_ROW_COUNTS_SQL),
+    "append_and_refresh": (ep.run_append_and_refresh, incremental.APPEND_AND_REFRESH_SQL),
 }
 
 
@@ -60,3 +66,17 @@ def test_matches_reference_sql(spark, data_root, name, tables):
     folder = f"{data_root}/{tables}"
     run, sql = CASES[name]
     assert_same_rows(run(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_silver_matches_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same_rows(ep.run_build_silver(spark, folder).drop("loaded_at"), duck(folder), SILVER_READINGS_SQL)
+
+
+def test_declared_rows_match_reference_sql(spark, sf001):
+    rows = ep.run_sql_path_silver(spark, sf001)
+    assert rows.where("loaded_at IS NULL").count() == 0
+    assert rows.select("loaded_at").distinct().count() == 1
+    sql = "SELECT " + ", ".join(DECLARED_COLUMNS) + " FROM (" + declared._strict_lines_sql() + ") WHERE datetime IS NOT NULL"
+    assert_same_rows(rows.drop("loaded_at"), duck(sf001), sql)
