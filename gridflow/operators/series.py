@@ -24,32 +24,35 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _with_day(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn("_day", F.to_date(ts))
+# Stand-in for a missing feed code inside these helpers. A plain equi-join on
+# the same (key, day) columns as the windows lets Spark reuse the windows'
+# partitioning, so only the small per-day table is shuffled for the join.
+# Normalised codes are trimmed text and never hold a NUL character.
+MISSING_KEY = "\u0000"
+
+
+def _with_day(df: DataFrame, ts: str, key: str = "feed_code") -> DataFrame:
+    return df.withColumn("_day", F.to_date(ts)).withColumn("_k", F.coalesce(F.col(key), F.lit(MISSING_KEY)))
 
 
 def with_next_time(df: DataFrame, key: str = "feed_code", ts: str = "datetime", out: str = "next_ts") -> DataFrame:
     """Add the instant of the same feed's next row (null for its last row)."""
-    d = _with_day(df, ts)
-    local = d.withColumn("_lead", F.lead(ts).over(Window.partitionBy(key, "_day").orderBy(ts)))
-    days = d.groupBy(key, "_day").agg(F.min(ts).alias("_first"))
-    days = days.select(
-        key, "_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day")).alias("_next_first")
-    )
-    joined = join_on_keys(local, days, [key, "_day"], "left")
-    return joined.withColumn(out, F.coalesce("_lead", "_next_first")).drop("_day", "_lead", "_next_first")
+    d = _with_day(df, ts, key)
+    local = d.withColumn("_lead", F.lead(ts).over(Window.partitionBy("_k", "_day").orderBy(ts)))
+    days = d.groupBy("_k", "_day").agg(F.min(ts).alias("_first"))
+    days = days.select("_k", "_day", F.lead("_first").over(Window.partitionBy("_k").orderBy("_day")).alias("_next_first"))
+    joined = local.join(days, ["_k", "_day"], "left")
+    return joined.withColumn(out, F.coalesce("_lead", "_next_first")).drop("_k", "_day", "_lead", "_next_first")
 
 
 def with_prev_time(df: DataFrame, key: str = "feed_code", ts: str = "datetime", out: str = "prev_ts") -> DataFrame:
     """Add the instant of the same feed's previous row (null for its first row)."""
-    d = _with_day(df, ts)
-    local = d.withColumn("_lag", F.lag(ts).over(Window.partitionBy(key, "_day").orderBy(ts)))
-    days = d.groupBy(key, "_day").agg(F.max(ts).alias("_last"))
-    days = days.select(
-        key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_prev_last")
-    )
-    joined = join_on_keys(local, days, [key, "_day"], "left")
-    return joined.withColumn(out, F.coalesce("_lag", "_prev_last")).drop("_day", "_lag", "_prev_last")
+    d = _with_day(df, ts, key)
+    local = d.withColumn("_lag", F.lag(ts).over(Window.partitionBy("_k", "_day").orderBy(ts)))
+    days = d.groupBy("_k", "_day").agg(F.max(ts).alias("_last"))
+    days = days.select("_k", "_day", F.lag("_last").over(Window.partitionBy("_k").orderBy("_day")).alias("_prev_last"))
+    joined = local.join(days, ["_k", "_day"], "left")
+    return joined.withColumn(out, F.coalesce("_lag", "_prev_last")).drop("_k", "_day", "_lag", "_prev_last")
 
 
 def with_running_count(
@@ -57,14 +60,14 @@ def with_running_count(
 ) -> DataFrame:
     """Add, per row, how many rows of the same feed up to and including it have
     ``flag`` true, in ``ts`` order."""
-    d = _with_day(df, ts).withColumn("_f", F.when(flag, 1).otherwise(0))
-    w = Window.partitionBy(key, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    d = _with_day(df, ts, key).withColumn("_f", F.when(flag, 1).otherwise(0))
+    w = Window.partitionBy("_k", "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     local = d.withColumn("_local", F.sum("_f").over(w))
-    days = d.groupBy(key, "_day").agg(F.sum("_f").alias("_n"))
-    wd = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(key, "_day", F.coalesce(F.sum("_n").over(wd), F.lit(0)).alias("_offset"))
-    joined = join_on_keys(local, days, [key, "_day"], "left")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_day", "_f", "_local", "_offset")
+    days = d.groupBy("_k", "_day").agg(F.sum("_f").alias("_n"))
+    wd = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_k", "_day", F.coalesce(F.sum("_n").over(wd), F.lit(0)).alias("_offset"))
+    joined = local.join(days, ["_k", "_day"], "left")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_k", "_day", "_f", "_local", "_offset")
 
 
 def with_neighbours(
@@ -72,28 +75,21 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the nearest earlier and later non-null ``value`` of the same feed,
     with their instants: prev_t, prev_v, next_t, next_v (at or beside the row)."""
-    d = _with_day(df, ts)
+    d = _with_day(df, ts, key)
     pt = F.when(F.col(value).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(value).alias("v")))
-    w = Window.partitionBy(key, "_day").orderBy(ts)
+    w = Window.partitionBy("_k", "_day").orderBy(ts)
     local = d.withColumn(
         "_p", F.last(pt, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_n", F.first(pt, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
-    per_day = d.groupBy(key, "_day").agg(
-        F.max(pt).alias("_day_last"),
-        F.min(pt).alias("_day_first"),
-    )
-    wd = Window.partitionBy(key).orderBy("_day")
+    per_day = d.groupBy("_k", "_day").agg(F.max(pt).alias("_day_last"), F.min(pt).alias("_day_first"))
+    wd = Window.partitionBy("_k").orderBy("_day")
     per_day = per_day.select(
-        key,
+        "_k",
         "_day",
-        F.last("_day_last", ignorenulls=True)
-        .over(wd.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"),
-        F.first("_day_first", ignorenulls=True)
-        .over(wd.rowsBetween(1, Window.unboundedFollowing))
-        .alias("_after"),
+        F.last("_day_last", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.first("_day_first", ignorenulls=True).over(wd.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
     )
-    joined = join_on_keys(local, per_day, [key, "_day"], "left")
+    joined = local.join(per_day, ["_k", "_day"], "left")
     prev = F.coalesce("_p", "_before")
     nxt = F.coalesce("_n", "_after")
     return joined.select(

@@ -50,13 +50,15 @@ def run_build_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily_generation_mix(spark: SparkSession, folder: str) -> DataFrame:
-    lake, silver = stored_silver(spark, folder, "daily")
-    return lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver))
+    """Store the daily generation mix (computed with silver in the same plan)."""
+    lake = fresh_lakehouse(spark, "daily")
+    return lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver_of(spark, folder)))
 
 
 def run_monthly_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
-    lake, silver = stored_silver(spark, folder, "monthly")
-    return lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver))
+    """Store the monthly demand summary (computed with silver in the same plan)."""
+    lake = fresh_lakehouse(spark, "monthly")
+    return lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver_of(spark, folder)))
 
 
 def run_monthly_net_outages(spark: SparkSession, folder: str) -> DataFrame:
