@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.expressions import clean_remark, parse_measure
-from gridflow.operators.silver import TIE_BREAK, classify, file_arrivals, first_arrival
+from gridflow.operators.silver import TIE_BREAK, classify, file_arrivals, first_arrival, spread_small_input
 from gridflow.schema import EXPECTED_HEADER, MEASURES, READING_FIELDS
 
 BRONZE_COLUMNS = ["file_name", "line_no", "n_fields", *READING_FIELDS, "arrival"]
@@ -43,7 +43,7 @@ def accepted_files(landed: DataFrame) -> DataFrame:
 def bronze_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Text lines of ``files`` (file_name, arrival), deduplicated within each file
     on the raw feed code and instant text, keeping the lowest line number."""
-    lines = raw.join(files.select("file_name", "arrival"), "file_name", "inner")
+    lines = spread_small_input(raw).join(files.select("file_name", "arrival"), "file_name", "inner")
     # Ties on a repeated line number go to the same copy silver would prefer.
     typed = lines.withColumns({f"_t_{m}": parse_measure(m) for m in MEASURES}).withColumn(
         "_t_remarks", clean_remark("remarks")

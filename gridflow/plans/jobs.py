@@ -72,10 +72,15 @@ def load_bronze(tables: GridTables, lake: Lakehouse, batch: str = "full") -> Dat
     """Replace bronze with the lines of every accepted landed file."""
     files = accepted_files(tables.landed_files)
     lines = bronze_partitioned(bronze_lines(tables.raw_readings, files), batch)
-    # Range partitioning keeps each write task inside a few months, so the
-    # month folders get few, large files instead of one file per task each.
-    laid_out = lines.repartitionByRange("month", "file_name", "line_no")
-    return lake.write_table(*BRONZE_TABLE, laid_out, partition_by=["month", "load_batch"])
+    return lake.write_table(*BRONZE_TABLE, rebalance_by_month(lines), partition_by=["month", "load_batch"])
+
+
+def rebalance_by_month(lines: DataFrame) -> DataFrame:
+    """Shuffle lines by month with adaptive rebalancing: a large month is split
+    over several tasks and small months are packed together, and every task
+    writes into one month folder. Unlike range partitioning it needs no
+    sampling pass over the input."""
+    return lines.hint("rebalance", "month")
 
 
 def silver_from_bronze(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
