@@ -73,3 +73,14 @@ def sampled_quality_audit(raw: DataFrame, landed: DataFrame, fraction: float = 0
         F.count("*").alias("n_sampled"),
         (F.count_if(bad) / F.count("*")).alias("est_bad_share"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the heavy feeds: exact line counts of the
+# feeds that send at least 5% of all lines.
+APPROX_HEAVY_FEEDS_SQL = r"""
+SELECT feed_code, approx_lines FROM (
+  SELECT upper(regexp_replace(feed_code, '^\s+|\s+$', '', 'g')) AS feed_code, CAST(count(*) AS BIGINT) AS approx_lines,
+    sum(count(*)) OVER () AS total
+  FROM raw_readings GROUP BY 1)
+WHERE approx_lines >= 0.05 * total
+"""
