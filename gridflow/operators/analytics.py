@@ -431,7 +431,7 @@ def hourly_grid(silver: DataFrame) -> DataFrame:
     """Every clock hour from each feed's first to its last reading hour.
 
     Expanded day by day and then hour by hour, so no row carries a feed's
-    whole span as one array.
+    whole span as one array and no task expands every feed's grid.
     """
     spans = silver.groupBy("feed_code").agg(
         trunc_hour(F.min("datetime")).alias("_first"), trunc_hour(F.max("datetime")).alias("_last")
@@ -440,6 +440,9 @@ def hourly_grid(silver: DataFrame) -> DataFrame:
         "feed_code", "_first", "_last",
         F.explode(F.sequence(F.to_date("_first"), F.to_date("_last"))).alias("_day"),
     )
+    # The span table has one row per feed, so it sits in very few partitions;
+    # spreading the (feed, day) rows first keeps the hour expansion parallel.
+    days = days.repartition("feed_code", "_day")
     hours = days.select(
         "feed_code", "_first", "_last", "_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
     ).withColumn("hour_start", add_hours(F.col("_day").cast("timestamp_ntz"), F.col("_h")))
