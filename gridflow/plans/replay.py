@@ -67,7 +67,7 @@ def ordered_split(
         .repartitionByRange("pos")
         .sortWithinPartitions("pos")
         .drop("pos")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("part")
         .option("header", "true")
         .option("escape", '"')
