@@ -27,8 +27,9 @@ SAMPLE_EACH = 3_000
 #: Bytes in a window, and from one window to the next.
 WINDOW, STRIDE = 64, 48
 
-#: Bytes in the sequences that are compared between toxic and ordinary texts.
-SEQUENCE = 5
+#: Lengths of the byte sequences that are compared between toxic and ordinary
+#: texts, and how many times as common they must be in toxic ones.
+SEQUENCES = {5: 20, 8: 6}
 
 #: Bytes of ordinary text, and of typical toxic text, in the dictionaries.
 ORDINARY_BYTES, TOXIC_BYTES = 8_000, 4_000
@@ -41,42 +42,52 @@ def _clean(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode("utf-8", "surrogatepass").split(), b""])
 
 
-def sequences(text: bytes) -> np.ndarray:
+def sequences(text: bytes, length: int) -> np.ndarray:
     """A number for the byte sequence at each place; 0 where it reaches over two words."""
     data = np.frombuffer(text, np.uint8)
-    n = max(0, len(data) - SEQUENCE + 1)
+    n = max(0, len(data) - length + 1)
     codes, inner_space = np.zeros(n, np.uint64), np.zeros(n, bool)
-    for i in range(SEQUENCE):
+    for i in range(length):
         codes = (codes << np.uint64(8)) | data[i : i + n]
-        if 0 < i < SEQUENCE - 1:
+        if 0 < i < length - 1:
             inner_space |= data[i : i + n] == 32
     codes[inner_space] = 0
     return codes
 
 
-def _document_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(sequences(t)) for t in texts)]), return_counts=True)
+def _document_counts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(sequences(t, length)) for t in texts)]), return_counts=True)
 
 
-def typical_toxic_text(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """Runs of bytes that many toxic texts hold and ordinary ones hardly do, the
-    most frequent last, where the dictionary makes them cheapest to refer to."""
-    codes, in_toxic = _document_counts(toxic)
-    others, in_others = _document_counts(ordinary)
+def typical_sequences(toxic: list[bytes], ordinary: list[bytes], length: int, times: float) -> np.ndarray:
+    """Sequences that a share of the toxic texts hold, ``times`` the share of the ordinary ones."""
+    codes, in_toxic = _document_counts(toxic, length)
+    others, in_others = _document_counts(ordinary, length)
     at = np.searchsorted(others, codes).clip(max=max(0, len(others) - 1))
     in_ordinary = np.where(others[at] == codes, in_others[at], 0) if len(others) else np.zeros(len(codes))
     ratio = ((in_toxic + 0.5) / (len(toxic) + 1)) / ((in_ordinary + 0.5) / (len(ordinary) + 1))
-    typical = codes[(ratio > 20) & (in_toxic >= max(3, 0.02 * len(toxic))) & (codes > 0)]
+    return codes[(ratio > times) & (in_toxic >= max(4, 0.03 * len(toxic))) & (codes > 0)]
+
+
+def typical_toxic_text(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
+    """Runs of bytes made of typical sequences, the most frequent last, where the
+    dictionary makes them cheapest to refer to."""
+    typical = {n: typical_sequences(toxic, ordinary, n, times) for n, times in SEQUENCES.items()}
     runs: Counter = Counter()
     for text in toxic:
-        hits = np.flatnonzero(np.isin(sequences(text), typical))
-        for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else []:
-            runs[text[run[0] : run[-1] + SEQUENCE]] += 1
+        edges = np.zeros(len(text) + 1, np.int64)
+        for n, codes in typical.items():
+            hits = np.flatnonzero(np.isin(sequences(text, n), codes))
+            np.add.at(edges, hits, 1)
+            np.add.at(edges, hits + n, -1)
+        inside = np.diff(np.cumsum(edges) > 0, prepend=False)
+        at = np.flatnonzero(inside)
+        runs.update(text[a:b] for a, b in zip(at[::2], at[1::2]))
     out = b""
-    for run, _ in runs.most_common():
-        if len(out) + len(run) > TOXIC_BYTES:
-            break
-        out = run + out
+    for run, _ in runs.most_common(TOXIC_BYTES // min(SEQUENCES)):
+        share, usual = (sum(run in t for t in texts) / (len(texts) + 1) for texts in (toxic, ordinary))
+        if share >= max(4 / len(toxic), 0.005) and share > 5 * usual and len(out) + len(run) <= TOXIC_BYTES:
+            out = run + out
     return out
 
 

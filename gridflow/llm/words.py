@@ -34,16 +34,24 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and where each text's words begin
     (one more entry than texts, so text ``i`` has words ``at[i]:at[i + 1]``)."""
+    hashes, _, at = words_and_endings(texts)
+    return hashes, at
+
+
+def words_and_endings(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_hashes``, with a hash of each word's last two bytes in between."""
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
     space = _SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    values = _VALUE[data]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers(_STEP, len(data)), out=sums[1:])
+    np.cumsum(values * _powers(_STEP, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(_BACK, len(data))[starts])
+    endings = values[ends - 1] ^ np.where(ends - starts > 1, values[ends - 2] << np.uint64(1), np.uint64(0))
     text_starts = np.cumsum([1, *(len(r) + 1 for r in raw)])
-    return hashes, np.searchsorted(starts, text_starts)
+    return hashes, endings, np.searchsorted(starts, text_starts)
 
 
 def shingles(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
