@@ -11,10 +11,11 @@ for each fragment:
   itself and then summed for the pair, so a long text's set is never whole in
   one place.
 
-Equal sets are collapsed first, and candidates are compared with the first set of
-their bucket before any others: once they are linked through it, there is no need
-to compare them with each other. So a group of many copies costs about one
-comparison for each copy, and not one for each pair.
+Equal sets are collapsed first, and all sets of a bucket are compared with its
+leader, the one with most copies. Those linked with it need no further comparison.
+Any other must differ from the leader in part as its own partner does, so only sets
+that share such a difference are compared. A group of many copies thus costs about
+one comparison for each copy, and not one for each pair.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm.common import map_batches, read_documents, stage, text_slices
@@ -83,10 +84,10 @@ def _sets(texts: list[str], length: int) -> Iterator[np.ndarray]:
 
 
 def _name(ordered: np.ndarray) -> int | None:
-    """One number that stands for the whole set; None for an empty one."""
+    """One 60-bit number that stands for the whole set; None for an empty one."""
     if not len(ordered):
         return None
-    return int(mix(mix(ordered ^ np.uint64(len(ordered))).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+    return int(mix(mix(ordered ^ np.uint64(len(ordered))).sum(dtype=np.uint64, keepdims=True))[0] >> np.uint64(4))
 
 
 def shingle_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -136,21 +137,53 @@ def set_fragments(docs: DataFrame, length: int) -> DataFrame:
     return map_batches(docs.select("text"), cut, "node long, fragment int, n long, part array<long>").dropDuplicates(["node", "fragment"])
 
 
-def linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those ``(a, b)`` pairs whose overlap, summed over all fragments, suffices."""
+def overlaps(pairs: DataFrame, fragments: DataFrame, *more: Column) -> DataFrame:
+    """``a, b, n_a, n_b, common`` for pairs of sets, counted fragment by fragment and
+    then summed; ``more`` are further aggregates."""
     of = lambda side: fragments.select(F.col("node").alias(side), "fragment", F.col("n").alias(f"n_{side}"), F.col("part").alias(f"part_{side}"))
     return (
         pairs.join(of("a"), "a")
         .join(of("b"), ["b", "fragment"])
-        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("common"))
         .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("common").alias("common"))
-        .where(f"100 * common >= {percent} * (n_a + n_b - common)")
-        .select("a", "b")
+        .agg(F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("common"), *more)
     )
 
 
+def links(percent: int) -> Column:
+    return F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
+
+
+def compare_with_leaders(stars: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Overlaps of leaders ``a`` and members ``b``, with the shingles in which they
+    differ: the member's own first, as they are the rarer ones."""
+    differ = lambda x, y: F.sort_array(F.flatten(F.collect_list(F.array_except(x, y))))
+    found = overlaps(stars, fragments, differ("part_b", "part_a").alias("own"), differ("part_a", "part_b").alias("lacking"))
+    return found.select("a", "b", "n_b", links(percent).alias("linked"), F.concat("own", "lacking").alias("differing"))
+
+
+def pairs_with_like_differences(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that can be linked although not both are linked to their leader.
+
+    Sets ``x`` and ``y`` that link differ in at most ``d`` shingles. If ``x`` differs
+    from the leader in no more shingles than ``y``, both differ from it in at least
+    ``|x| - d / 2`` common ones (``|.|``: shingles unlike the leader's), and in at
+    least ``|y| - d``. So, in any fixed order, they share one of the first ``d / 2 + 1``
+    of ``x`` and the first ``d + 1`` of ``y``.
+    """
+    d = F.expr(f"CAST(n_b * (100 - {percent}) DIV {percent} AS INT)")  # a partner has up to 100 / percent times the size
+    open_leaders = compared.where("NOT linked").select("a").distinct()
+    rows = compared.join(open_leaders, "a", "left_semi").withColumn("size", F.size("differing"))
+
+    def first(side: str, length: Column) -> DataFrame:
+        return rows.select(
+            "a", F.explode(F.slice("differing", 1, length)).alias("shingle"), F.col("b").alias(side), F.col("linked").alias(f"linked_{side}"), F.struct("size", "b").alias(f"order_{side}")
+        )
+
+    both = first("x", F.floor(d / 2).cast("int") + 1).join(first("y", d + 1), ["a", "shingle"])
+    both = both.where("order_x < order_y AND NOT (linked_x AND linked_y)")
+    return both.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -163,26 +196,20 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     rows = (
         described.where("size(pieces) > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("pieces").alias("pieces"))
-        .select("node", "doc_id", F.explode("pieces").alias("piece"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
+        # The more copies, the smaller the key: three bits above the 60 of the node.
+        .withColumn("key", F.expr("shiftleft(7 - least(7, CAST(log2(copies) AS BIGINT)), 60) + node"))
+        .select("key", "doc_id", F.explode("pieces").alias("piece"))
     )
-    shared = rows.groupBy("piece").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader < other")
-    buckets = stage(rows.join(shared.select("piece", "leader"), "piece"), "buckets")
-
-    candidates = buckets.select("doc_id").distinct()
-    fragments = stage(set_fragments(docs.join(candidates, "doc_id", "left_semi"), length), "fragments")
-
-    stars = buckets.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(linked(stars, fragments, percent), "links")
-    groups = connected_components(links)
-
-    # Where a bucket still holds several groups, compare across them.
-    placed = buckets.join(groups, "node", "left").select("piece", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("piece").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = placed.join(split.select("piece"), "piece", "left_semi")
-    left, right = (open_rows.select("piece", F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
-    rest = left.join(right, "piece").where("of_a < of_b").select("a", "b").distinct()
-    groups = connected_components(links.union(linked(rest, fragments, percent)))
+    shared = rows.groupBy("piece").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader < other")
+    node_of = lambda key: F.col(key).bitwiseAND((1 << 60) - 1)
+    buckets = rows.join(shared.select("piece", "leader"), "piece").select("doc_id", node_of("leader").alias("a"), node_of("key").alias("b"))
+    buckets = stage(buckets.distinct(), "buckets")
+
+    fragments = stage(set_fragments(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
+    compared = stage(compare_with_leaders(buckets.where("a <> b").select("a", "b"), fragments, percent), "compared")
+    rest = overlaps(pairs_with_like_differences(compared, percent), fragments).where(links(percent))
+    groups = connected_components(compared.where("linked").select("a", "b").union(rest.select("a", "b")))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
