@@ -15,11 +15,13 @@ import heapq
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: can be cut there before the full pattern is applied.
 _SAFE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
-#: Most entries a worker keeps of each memory of words it has seen.
-CACHE_WORDS = 400_000
+#: Most chunks of text whose ids a worker remembers.
+CACHE_WORDS = 600_000
 
 #: Longer words, in bytes, are merged one by one.
 WIDE_WORD = 48
@@ -79,8 +81,7 @@ class BytePairEncoder:
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self._word = regex.compile(WORD_PATTERN)
         self._compatible: dict[int, bool] = {}
-        self._words: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
+        self._spaced: dict[str, bytes | None] = {}
 
     def _read_merges(self, merges: list, ids: dict[bytes, int], as_bytes) -> None:
         """Merges as sorted pair codes with the rank and the joined token of each."""
@@ -192,7 +193,7 @@ class BytePairEncoder:
         """Does each pair of tokens encode to itself?"""
         codes, where = np.unique(left * len(self.tokens) + right, return_inverse=True)
         known = self._compatible
-        if len(known) > 4 * CACHE_WORDS:
+        if len(known) > 2 * CACHE_WORDS:
             known.clear()
         codes = codes.tolist()
         new = [divmod(c, len(self.tokens)) for c in codes if c not in known]
@@ -212,38 +213,65 @@ class BytePairEncoder:
             cuts[i] = ids
         return cuts
 
-    def _learn(self, chunks: list[str]) -> list[bytes]:
-        """Token ids, as 32-bit bytes, of runs of text that begin a new word."""
-        split = [self._word.findall(c) for c in chunks]
-        if len(self._words) > CACHE_WORDS:
-            self._words.clear()
-        new = list({w for words in split for w in words if w not in self._words})
-        self._words.update(zip(new, self.encode_words([w.encode() for w in new])))
-        return [b"".join([self._words[w] for w in words]) for words in split]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text; special tokens in a text get their own id."""
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids, as 32-bit bytes, of runs of text that the split pattern may cut further."""
+        letters = lambda chunk: (chunk[1:] if chunk[:1] == " " else chunk).isalpha()
+        split = [[c] if letters(c) else self._word.findall(c) for c in chunks]
+        words = list({w for cut in split for w in cut})
+        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
+        return [ids[cut[0]] if len(cut) == 1 else b"".join([ids[w] for w in cut]) for cut in split]
+
+    def _encode_any(self, text: str) -> bytes:
+        """For texts with special tokens or more than single spaces between words."""
+        out = []
+        for part in self._cut.split(text) if self._cut else [text]:
+            if part in self.specials:
+                out.append(struct.pack("<I", self.specials[part]))
+            else:
+                first, *rest = _SAFE_SPACE.split(part)
+                out += self.encode_chunks([first, *(" " + c for c in rest)])
+        return b"".join(out)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' token ids in a row, and where each text's begin (one entry more
+        than texts). Special tokens in a text get their own id.
+
+        Texts are cut at their spaces, and each distinct chunk is looked up once. It
+        is remembered with the ids it has behind a space, or None if white space at
+        its edge would join that space.
+        """
         if len(self._spaced) > CACHE_WORDS:
             self._spaced.clear()
-        spaced = self._spaced
-        runs = []
-        for text in texts:
-            for part in self._cut.split(text) if self._cut and any(s in text for s in self.specials) else [text]:
-                runs.append(_SAFE_SPACE.split(part))
-            runs.append(None)
-        new = list({c for run in runs if run for c in run[1:] if c not in spaced})
-        spaced.update(zip(new, self._learn([" " + c for c in new])))
-        first = list({run[0] for run in runs if run and run[0] not in self.specials})
-        heads = dict(zip(first, self._learn(first))) | {s: np.array([i], "<u4").tobytes() for s, i in self.specials.items()}
-        out, parts = [], []
-        for run in runs:
-            if run is None:
-                out.append(np.frombuffer(b"".join(parts), "<u4"))
-                parts = []
-            else:
-                parts.append(heads[run[0]])
-                parts.extend(map(spaced.__getitem__, run[1:]))
-        return out
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        at = cut.offsets.to_numpy()
+        chunks = cut.flatten().dictionary_encode()
+        index, distinct = chunks.indices.to_numpy().astype(np.int64), chunks.dictionary.to_pylist()
+        known = self._spaced
+        new = [c for c in distinct if c not in known]
+        plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
+        known.update(dict.fromkeys(new))
+        known.update(zip(plain, self.encode_chunks([" " + c for c in plain])))
+
+        # Behind the distinct chunks stand the first chunks of all texts, which have no space before them.
+        ids = [known[c] for c in distinct]
+        firsts = [distinct[i] for i in index[at[:-1]]]
+        unsafe = np.array([i is None for i in ids])[index]
+        unsafe[at[:-1]] = [(n > 1 and (not c or c[-1].isspace())) for n, c in zip(np.diff(at), firsts)]
+        index[at[:-1]] = len(ids) + np.arange(len(texts))
+        ids = [i or b"" for i in ids]
+        for i in np.unique(np.searchsorted(at, np.flatnonzero(unsafe), side="right") - 1).tolist() + [i for i, t in enumerate(texts) if any(s in t for s in self.specials)]:
+            firsts[i], index[at[i] + 1 : at[i + 1]] = None, len(ids) + len(texts)
+        ids += self.encode_chunks([c or "" for c in firsts]) + [b""]
+        for i, c in enumerate(firsts):
+            if c is None:
+                ids[i - len(texts) - 1] = self._encode_any(texts[i])
+
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        places = np.cumsum(sizes) - sizes
+        long = sizes[index]
+        ends = np.append(0, np.cumsum(long))
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(places[index] - ends[:-1], long) + np.arange(ends[-1])]
+        return flat, ends[at]
 
     def decode(self, ids: list[int]) -> str:
         tokens = self.tokens
@@ -275,9 +303,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, column: str = "text") ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         for rows, texts in text_slices(batches, column):
-            ids = encoder.encode(texts)
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            column_of_ids = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+            ids, at = encoder.encode(texts)
+            column_of_ids = pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
             yield pa.RecordBatch.from_arrays([*rows.columns, column_of_ids], [*rows.schema.names, "ids"])
 
     return map_batches(docs, encode, _with(docs, "ids array<int>"))

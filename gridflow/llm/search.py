@@ -22,7 +22,7 @@ from gridflow.sources.tables import read_table
 
 #: Rows in a block of queries, and in a block of candidates.
 QUERY_ROWS = 1_000
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 4_000
 
 #: Weights are held within this bound, so that no sum of products overflows.
 LARGEST_WEIGHT = 1 << 27
@@ -77,12 +77,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     rows = rows.select("vec_id", F.col("embedding").alias("vector"))
     asking = rows.where(is_query).dropDuplicates(["vec_id"])
-    blocks = max(1, math.ceil(asking.count() / QUERY_ROWS))
-    queries = map_batches(asking.repartition(blocks), _pack, "block binary").select(
-        F.col("block").alias("queries"), F.pmod(F.xxhash64("block"), F.lit(blocks)).alias("part")
-    )
-    candidates = map_batches(rows.repartition(max(1, math.ceil(rows.count() / BLOCK_ROWS))), _pack, "block binary")
-    cells = candidates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(queries, "part")
+    blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+    candidates = map_batches(rows.repartition(blocks), _pack, "block binary").withColumn("part", F.pmod(F.xxhash64("block"), F.lit(blocks)))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    groups = max(1, math.ceil(asking.count() / QUERY_ROWS))
+    queries = map_batches(asking.repartition(groups), _pack, "block binary").select(F.col("block").alias("queries"), every_part.alias("part"))
+    cells = candidates.join(queries, "part")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
