@@ -218,6 +218,20 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     return described.join(names, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group: that with the smallest ``doc_id``.
+
+    Texts without words have no group and all stay, as do rows without an id. Of
+    repeated rows (the same id and text) one stays.
+    """
+    groups = stage(similar_groups(docs, length, percent), "groups")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    once = docs.join(copies.union(repeated).distinct(), "doc_id", "left_anti")
+    again = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
+
+
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles overlap by 90 percent."""
     return similar_groups(read_documents(spark, folder), length=3, percent=90)
