@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from gridflow.schema import MISSING_TOKENS
 
 # A reading instant as exported: date, a space or 'T', then HH:MM or HH:MM:SS.
-READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 # A plain decimal: optional minus, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A whole number: optional minus and digits.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 # A whole number written with a zero fraction, such as '12.0'.
-WHOLE_DECIMAL_PATTERN = r"^[0-9]+\.0+$"
+WHOLE_DECIMAL_PATTERN = r"^[0-9]+\.0+\z"
 
 # Surrounding white space.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
@@ -84,10 +84,12 @@ def normalize_remark(c: str | Column) -> Column:
 def round_half_away(c: str | Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals, halves away from zero, returned as double.
 
-    The value passes through a decimal first, so a double sum that lands a
-    hair below a half (1.0049999999) still rounds as the half it stands for.
+    The value passes through a decimal of 9 places first: sums of doubles depend on
+    their order in the last digits, and one that lands a hair below a half
+    (1.00499999999) still rounds as the half it stands for. The mean of up to a
+    million readings is never so near to a half without being one.
     """
-    return F.round(col_(c).cast("decimal(38,6)"), scale).cast("double")
+    return F.round(col_(c).cast("decimal(38,9)"), scale).cast("double")
 
 
 def safe_pct(numerator: Column, denominator: Column) -> Column:

@@ -13,7 +13,7 @@ def with_silver(body: str, extra: str = "") -> str:
 
 def r2(expr: str, scale: int = 2) -> str:
     """DuckDB form of round_half_away."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,6)), {scale}) AS DOUBLE)"
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), {scale}) AS DOUBLE)"
 
 
 def pct(num: str, den: str) -> str:

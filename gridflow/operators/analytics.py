@@ -553,7 +553,7 @@ def rolling_7day_generation(daily: DataFrame) -> DataFrame:
 ROLLING_7DAY_GENERATION_SQL = """
 WITH d AS (DAILY_MIX)
 SELECT d.feed_code, d.day, d.total_generation_mwh,
-  CAST(round(CAST(avg(o.total_generation_mwh) AS DECIMAL(38,6)), 2) AS DOUBLE) AS avg_7d_mwh,
+  CAST(round(CAST(avg(o.total_generation_mwh) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_7d_mwh,
   CAST(count(o.total_generation_mwh) AS BIGINT) AS n_days
 FROM d LEFT JOIN d o ON o.feed_code IS NOT DISTINCT FROM d.feed_code
   AND o.day BETWEEN d.day - 6 AND d.day

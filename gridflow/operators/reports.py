@@ -172,7 +172,7 @@ def _with_silver(body: str) -> str:
 
 def _r2(expr: str) -> str:
     """DuckDB form of round_half_away."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,6)), 2) AS DOUBLE)"
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), 2) AS DOUBLE)"
 
 
 # Reference SQL (DuckDB dialect) for the daily generation mix.

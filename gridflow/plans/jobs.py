@@ -48,17 +48,22 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     return lake.row_counts(["daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly"])
 
 
-def refresh_gold(lake: Lakehouse, silver: DataFrame, months: list | None = None) -> None:
-    """Write the three gold tables from ``silver``: in full, or only ``months``."""
-    lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver), months)
-    lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver), months)
-    daily = lake.read_gold("daily_generation_mix")
-    monthly = lake.read_gold("monthly_demand_summary")
-    if months is not None:
-        daily = daily.where(F.trunc("day", "month").isin(months))
-        monthly = monthly.where(F.col("month").isin(months))
-    vs = reports.daily_vs_monthly(daily, monthly)
-    lake.write_gold("daily_vs_monthly", vs, months)
+def refresh_gold(lake: Lakehouse, silver: DataFrame) -> None:
+    """Write the three gold tables from ``silver``."""
+    daily = lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver))
+    monthly = lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver))
+    lake.write_gold("daily_vs_monthly", reports.daily_vs_monthly(daily, monthly))
+
+
+def refresh_gold_pairs(lake: Lakehouse, silver: DataFrame, pairs: DataFrame, months: list) -> None:
+    """Replace the gold rows of some (feed_code, month) pairs; ``silver`` holds all
+    readings of those pairs and no others."""
+    daily = lake.stage(reports.daily_generation_mix(silver))
+    monthly = lake.stage(reports.monthly_demand_summary(silver))
+    lake.replace_pairs("gold", "daily_generation_mix", daily.withColumn("_pm", F.trunc("day", "month")), pairs, months, "_pm")
+    lake.replace_pairs("gold", "monthly_demand_summary", monthly.withColumn("_pm", F.col("month")), pairs, months, "_pm")
+    both = reports.daily_vs_monthly(daily, monthly).withColumn("_pm", F.trunc("day", "month"))
+    lake.replace_pairs("gold", "daily_vs_monthly", both, pairs, months, "_pm")
 
 
 def bronze_partitioned(lines: DataFrame, batch: str) -> DataFrame:

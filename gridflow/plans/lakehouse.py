@@ -19,11 +19,13 @@ executor never forces a recompute from the landed files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.operators.series import join_on_keys
 from gridflow.operators.silver import with_month
 from gridflow.schema import SILVER_COLUMNS
 
@@ -34,6 +36,11 @@ SILVER_TABLE = ("silver", "readings")
 GOLD_TABLES = ("daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly")
 
 
+def by_month(silver: DataFrame) -> DataFrame:
+    """The stored order of silver: months apart, each sorted by feed and instant."""
+    return silver.hint("rebalance", "month").sortWithinPartitions("month", "feed_code", "datetime")
+
+
 @dataclass
 class Lakehouse:
     """The three layers under ``root``; ``prefix`` namespaces the catalog
@@ -81,7 +88,7 @@ class Lakehouse:
             self.create_layers()
 
     def table_count(self, layer: str) -> int:
-        return len(self.spark.catalog.listTables(self.namespace(layer)))
+        return sum(not t.isTemporary for t in self.spark.catalog.listTables(self.namespace(layer)))
 
     def has_table(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table(layer, name))
@@ -107,17 +114,31 @@ class Lakehouse:
     def write_silver(self, silver: DataFrame) -> DataFrame:
         """Store silver by month, sorted by feed and instant within each file.
 
-        Range partitioning on (month, feed_code, datetime) gives evenly sized
-        write tasks even when one feed holds a large share of a month.
+        The ``rebalance`` hint splits a large month over several write tasks and
+        packs small ones together, without a sampling pass over the input.
         """
-        laid_out = (
-            with_month(silver)
-            .repartitionByRange("month", "feed_code", "datetime")
-            .sortWithinPartitions("month", "feed_code", "datetime")
-        )
-        self.write_table(*SILVER_TABLE, laid_out, partition_by=["month"])
+        self.write_table(*SILVER_TABLE, by_month(with_month(silver)), partition_by=["month"])
         return self.read_silver()
 
+    def replace_pairs(self, layer: str, name: str, fresh: DataFrame, pairs: DataFrame, months: list, month: str) -> None:
+        """Replace the rows of some (feed_code, month) ``pairs``; the other rows stay.
+
+        ``fresh`` holds all rows of the pairs, with their month in the partition
+        column ``month``. Only the partitions of ``months`` are written.
+        """
+        if self.has_table(layer, name):
+            stored = self.read(layer, name).where(F.col(month).isin(months))
+            others = join_on_keys(stored, pairs.withColumnRenamed("month", month), ["feed_code", month], "left_anti")
+            fresh = others.unionByName(fresh)
+        # What is replaced can't be read at the same time, so the new rows are written apart first.
+        self.overwrite_partitions(layer, name, self.stage(fresh).hint("rebalance", month), [month])
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write rows to a new folder beside the layers and read them back."""
+        path = f"{self.root.rstrip('/')}/staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def create_table_as(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store a query result under the query's own schema (CREATE TABLE AS SELECT)."""
         self.ensure_layers()
@@ -153,16 +174,10 @@ class Lakehouse:
         table = self.table(layer, name)
         df.select(*self.spark.table(table).columns).write.mode("append").insertInto(table)
 
-    def write_gold(self, name: str, df: DataFrame, months: list | None = None) -> DataFrame:
-        """Store a gold table partitioned by month; with ``months``, replace
-        only those months."""
+    def write_gold(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a gold table partitioned by month."""
         pm = F.col("month") if "month" in df.columns else F.trunc("day", "month")
-        # A month of gold is small (feeds x days): one file per month.
-        out = df.withColumn("_pm", pm).repartition("_pm")
-        if months is None:
-            self.write_table("gold", name, out, partition_by=["_pm"])
-        else:
-            self.overwrite_partitions("gold", name, out, ["_pm"])
+        self.write_table("gold", name, df.withColumn("_pm", pm).hint("rebalance", "_pm"), partition_by=["_pm"])
         return self.read_gold(name)
 
     def read_gold(self, name: str) -> DataFrame:
@@ -184,7 +199,7 @@ class Lakehouse:
         t = self.spark.table(self.table(*SILVER_TABLE))
         return t.where(
             (F.col("month") >= F.trunc(F.to_date(lo), "month"))
-            & (F.col("month") < F.to_date(hi))
+            & (F.col("month") <= F.to_date(hi))
             & (F.col("feed_code") == F.lit(feed_code))
             & (F.col("datetime") >= lo)
             & (F.col("datetime") < hi)

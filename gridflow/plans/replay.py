@@ -71,6 +71,9 @@ def ordered_split(
         .partitionBy("part")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", '""')
         .csv(out)
     )
     first = F.min(F.struct("pos", "file_name", "line_no"))

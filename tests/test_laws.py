@@ -4,6 +4,8 @@ zone, layer operations keep their promises, and reads prune partitions."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +118,34 @@ def test_events_cover_shedding_readings(spark, sf001):
     assert events.agg(F.sum("n_readings")).first()[0] == silver.where(F.col("load_shedding") > 0).count()
     hist = analytics.shedding_duration_histogram(events)
     assert hist.agg(F.sum("n_events")).first()[0] == events.count()
+
+
+def test_stopped_load_resumes_with_new_files(spark, sf001, monkeypatch):
+    """A run stops after a batch reached the layers but before it was recorded; then
+    more files land. The next run ends with the tables of a full rebuild."""
+    t = GridTables(spark, sf001)
+    middle = t.landed_files.agg(F.expr("percentile_approx(unix_timestamp(modified_at), 0.5)")).first()[0]
+    early = t.landed_files.where(F.unix_timestamp("modified_at") <= middle)
+    lake = ep.fresh_lakehouse(spark, "lawstop")
+    record, calls = incremental.record_statuses, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        record(*args)
+
+    monkeypatch.setattr(incremental, "record_statuses", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.append_and_refresh(SimpleNamespace(raw_readings=t.raw_readings, landed_files=early), lake, files_per_batch=25)
+    monkeypatch.setattr(incremental, "record_statuses", record)
+    statuses = incremental.append_and_refresh(t, lake, files_per_batch=200)
+
+    full = ep.fresh_lakehouse(spark, "lawstopfull")
+    jobs.full_rebuild(t, full)
+    columns = ["file_name", "line_no", "datetime"]
+    assert same(full.read("bronze", "readings_raw").select(columns), lake.read("bronze", "readings_raw").select(columns))
+    assert same(full.read_silver().drop("loaded_at"), lake.read_silver().drop("loaded_at"))
+    for name in ("daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly"):
+        assert same(full.read_gold(name), lake.read_gold(name))
+    assert statuses.count() == statuses.select("file_id").distinct().count() == t.landed_files.count()
