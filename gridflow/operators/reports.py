@@ -228,3 +228,30 @@ SELECT d.feed_code, d.day, d.total_generation_mwh, d.total_gas_mwh, d.total_coal
 FROM d JOIN m ON d.feed_code IS NOT DISTINCT FROM m.feed_code
   AND CAST(date_trunc('month', d.day) AS DATE) = m.month
 """
+
+# Spark SQL over the stored gold tables: what was generated from which sources, how
+# much of the demand it covered, and how often and how much load was shed.
+GRID_PERFORMANCE_SQL = """
+WITH mix AS (
+  SELECT feed_code, year(day) AS year,
+    sum(total_generation_mwh) AS generation_mwh, sum(total_gas_mwh) AS gas, sum(total_liquid_fuel_mwh) AS liquid_fuel,
+    sum(total_coal_mwh) AS coal, sum(total_hydro_mwh) AS hydro, sum(total_solar_mwh) AS solar, sum(total_wind_mwh) AS wind,
+    sum(total_import_hvdc_mwh) AS import_hvdc
+  FROM daily_generation_mix GROUP BY ALL
+),
+demand AS (
+  SELECT feed_code, year(month) AS year,
+    sum(avg_generation_mw) FILTER (WHERE avg_demand_mw IS NOT NULL) AS generation,
+    sum(avg_demand_mw) FILTER (WHERE avg_generation_mw IS NOT NULL) AS demand,
+    count(*) AS n_months, count_if(had_outages) AS n_outage_months, sum(total_load_shedding_mwh) AS load_shedding_mwh
+  FROM monthly_demand_summary GROUP BY ALL
+)
+SELECT mix.feed_code, mix.year, generation_mwh,
+  try_divide(100 * gas, generation_mwh) AS gas_pct, try_divide(100 * liquid_fuel, generation_mwh) AS liquid_fuel_pct,
+  try_divide(100 * coal, generation_mwh) AS coal_pct, try_divide(100 * hydro, generation_mwh) AS hydro_pct,
+  try_divide(100 * solar, generation_mwh) AS solar_pct, try_divide(100 * wind, generation_mwh) AS wind_pct,
+  try_divide(100 * import_hvdc, generation_mwh) AS import_hvdc_pct, try_divide(100 * generation, demand) AS demand_coverage_pct,
+  coalesce(n_months, 0) AS n_months, coalesce(n_outage_months, 0) AS n_outage_months, load_shedding_mwh
+FROM mix LEFT JOIN demand ON mix.feed_code <=> demand.feed_code AND mix.year = demand.year
+ORDER BY feed_code, year
+"""

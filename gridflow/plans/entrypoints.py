@@ -13,13 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import analytics, approx, audits, declared, models, reports
+from gridflow.operators import analytics, approx, audits, declared, models, monitoring, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import incremental, jobs, replay
+from gridflow.plans import archive, incremental, jobs, replay
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
 from gridflow.sources import jdbc
-from gridflow.sources.tables import GridTables, grid_tables
+from gridflow.sources.tables import GridTables, grid_tables, read_table
 
 
 def fresh_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
@@ -355,3 +355,37 @@ def run_demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_shedding_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.shedding_risk(silver_of(spark, folder))
+
+
+# -- whole files, and reports that watch the data -----------------------------------
+
+
+def run_csv_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archived CSV files into fresh layers and return silver."""
+    lake = fresh_lakehouse(spark, "archive")
+    files = read_table(spark, folder, "archive_files").where("file_name LIKE '%.csv'")
+    archive.load_csv_files(lake, files.withColumnRenamed("archive_id", "file_id"))
+    return lake.read_silver().drop("source_line", "loaded_at")
+
+
+def run_feed_energy_balance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly generation less sources and imports, per feed."""
+    return monitoring.energy_balance_monthly(silver_of(spark, folder))
+
+
+def run_remarks_allowed_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of remarks outside the allowed values, per feed and month."""
+    return monitoring.remarks_outside_allowed(silver_of(spark, folder))
+
+
+def run_correction_impact_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose generation would change if later corrections counted."""
+    t = grid_tables(spark, folder)
+    return monitoring.correction_impact_daily(t.raw_readings, t.landed_files)
+
+
+def run_grid_performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all layers, then answer by SQL over the stored gold tables."""
+    lake, _ = stored_silver(spark, folder, "report")
+    jobs.build_gold(lake)
+    return lake.sql(reports.GRID_PERFORMANCE_SQL)

@@ -136,7 +136,7 @@ def truncate_layers(lake: Lakehouse) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    from gridflow.session import local_session
+    from gridflow.session import job_session
     from gridflow.sources.tables import grid_tables
 
     parser = argparse.ArgumentParser(prog="gridflow.plans.jobs")
@@ -144,7 +144,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", help="folder holding the landed tables")
     parser.add_argument("--root", required=True, help="shared folder for the layers")
     args = parser.parse_args(argv)
-    spark: SparkSession = local_session("gridflow-" + args.job)
+    spark: SparkSession = job_session("gridflow-" + args.job)
     lake = Lakehouse(spark, args.root)
     if args.job == "build-gold":
         lake.create_layers()

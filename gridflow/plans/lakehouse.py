@@ -19,6 +19,7 @@ executor never forces a recompute from the landed files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -208,6 +209,14 @@ class Lakehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a SELECT that names the layer tables by their own names, such as
+        ``daily_generation_mix`` or ``readings``."""
+        tables = {name: self.read(layer, name) for _, layer, name in self.layer_tables() if self.has_table(layer, name)}
+        hidden = lambda name: "_pm" if name in GOLD_TABLES else "month"
+        named = {name: table.drop(hidden(name)) for name, table in tables.items()}
+        return self.spark.sql(re.sub(rf"\b({'|'.join(named)})\b", r"{\1}", query), **named)
+
     def truncate(self, layer: str, name: str) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self.table(layer, name)}")
 

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and a local session for tests and CLIs."""
+"""Session helpers: the shared work folder, sessions of jobs, and code for the workers."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Tables written between stages and RDD checkpoints go here, so they survive
-    the loss of an executor. When the setting is absent (a local run), a
-    private folder is created and registered as the checkpoint directory.
+    the loss of an executor. When the setting is absent in a local run, a private
+    folder is created and registered as the checkpoint directory; on a cluster,
+    where each machine would have its own, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="gridflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -33,22 +36,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/gridflow-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app_name: str = "gridflow", cores: str = "*") -> SparkSession:
-    """A local session with adaptive execution and no web UI."""
-    builder = (
-        SparkSession.builder.master(os.environ.get("SPARK_MASTER", f"local[{cores}]"))
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", os.environ.get("GRIDFLOW_SHUFFLE_PARTITIONS", "8"))
-        .config("spark.driver.memory", os.environ.get("GRIDFLOW_DRIVER_MEMORY", "8g"))
-    )
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
+def job_session(app_name: str) -> SparkSession:
+    """The session of a command-line job, with the master and all settings that the
+    caller gave to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def ship_package(spark: SparkSession, package) -> None:
