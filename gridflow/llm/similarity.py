@@ -32,8 +32,9 @@ from gridflow.llm.common import map_batches, read_documents, stage, text_slices
 from gridflow.llm.components import connected_components
 from gridflow.llm.words import mix, shingles, word_hashes
 
-#: Fragments in which overlaps are counted.
-OVERLAP_FRAGMENTS = 8
+#: Overlaps are counted in so many fragments, named by a shingle's first bits.
+FRAGMENT_BITS = 3
+OVERLAP_FRAGMENTS = 1 << FRAGMENT_BITS
 
 #: Size classes grow by this factor; it must be at least 100 / percent.
 CLASS_GROWTH = 1.5
@@ -115,13 +116,18 @@ def shingle_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def set_fragments(docs: DataFrame, length: int) -> DataFrame:
-    """``node, fragment, n, part``: each distinct set, cut by the shingle order."""
+    """``node, fragment, n, part``: each distinct set, cut by the shingle order.
+
+    Within a fragment, the 32 bits behind those that name it stand for a shingle: two
+    texts of a thousand words have a wrong common shingle once in 30,000 times.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
             sets = [s for s in _sets(texts, length) if len(s)]
             bounds = np.array([(i << 64) // OVERLAP_FRAGMENTS for i in range(1, OVERLAP_FRAGMENTS)], np.uint64)
-            parts = [p.view(np.int64) for s in sets for p in np.split(s, np.searchsorted(s, bounds))]
+            short = lambda part: (part >> np.uint64(32 - FRAGMENT_BITS)).astype(np.uint32).view(np.int32)
+            parts = [short(p) for s in sets for p in np.split(s, np.searchsorted(s, bounds))]
             repeat = lambda values: np.repeat(np.array(values, np.int64), OVERLAP_FRAGMENTS)
             ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -129,12 +135,12 @@ def set_fragments(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(repeat([_name(s) for s in sets])),
                     pa.array(np.tile(np.arange(OVERLAP_FRAGMENTS, dtype=np.int32), len(sets))),
                     pa.array(repeat([len(s) for s in sets])),
-                    pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *parts])),
+                    pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts])),
                 ],
                 ["node", "fragment", "n", "part"],
             )
 
-    return map_batches(docs.select("text"), cut, "node long, fragment int, n long, part array<long>").dropDuplicates(["node", "fragment"])
+    return map_batches(docs.select("text"), cut, "node long, fragment int, n long, part array<int>").dropDuplicates(["node", "fragment"])
 
 
 def overlaps(pairs: DataFrame, fragments: DataFrame, *more: Column) -> DataFrame:
@@ -158,30 +164,43 @@ def compare_with_leaders(stars: DataFrame, fragments: DataFrame, percent: int) -
     differ: the member's own first, as they are the rarer ones."""
     differ = lambda x, y: F.sort_array(F.flatten(F.collect_list(F.array_except(x, y))))
     found = overlaps(stars, fragments, differ("part_b", "part_a").alias("own"), differ("part_a", "part_b").alias("lacking"))
-    return found.select("a", "b", "n_b", links(percent).alias("linked"), F.concat("own", "lacking").alias("differing"))
+    return found.select("a", "b", "n_a", "n_b", links(percent).alias("linked"), F.concat("own", "lacking").alias("differing"))
 
 
-def pairs_with_like_differences(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members that can be linked although not both are linked to their leader.
+def linked_members(compared: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between members that are not both linked to their leader.
 
-    Sets ``x`` and ``y`` that link differ in at most ``d`` shingles. If ``x`` differs
-    from the leader in no more shingles than ``y``, both differ from it in at least
-    ``|x| - d / 2`` common ones (``|.|``: shingles unlike the leader's), and in at
-    least ``|y| - d``. So, in any fixed order, they share one of the first ``d / 2 + 1``
-    of ``x`` and the first ``d + 1`` of ``y``.
+    Let ``d(x)`` be the number of shingles in which ``x`` and the leader ``L`` differ,
+    and ``r = (100 - percent) / (100 + percent)``. ``x`` and ``y`` link if they differ
+    in at most ``r (|x| + |y|)`` shingles, so they must differ from ``L`` in at least
+    ``(d(x) + d(y) - r (|x| + |y|)) / 2`` common ones. As in any fixed order two sets
+    with ``c`` common elements share one of the first ``size - c + 1`` of each, only so
+    many of a member's differing shingles have to be joined. ``y`` is not linked to
+    ``L``, that is ``d(y) > r (|y| + |L|)``; ``x`` is linked, or has ``d(x) <= d(y)``.
+    Behind the first common element, both must still have ``c - 1`` others.
     """
-    d = F.expr(f"CAST(n_b * (100 - {percent}) DIV {percent} AS INT)")  # a partner has up to 100 / percent times the size
+    ratio = (100 - percent) / (100 + percent)
+    most = F.col("n_b") * (100 - percent) / percent  # by which a linked partner differs at most
     open_leaders = compared.where("NOT linked").select("a").distinct()
     rows = compared.join(open_leaders, "a", "left_semi").withColumn("size", F.size("differing"))
+    of_linked = (F.col("size") + ratio * (F.col("n_b") - F.col("n_a"))) / 2
 
-    def first(side: str, length: Column) -> DataFrame:
-        return rows.select(
-            "a", F.explode(F.slice("differing", 1, length)).alias("shingle"), F.col("b").alias(side), F.col("linked").alias(f"linked_{side}"), F.struct("size", "b").alias(f"order_{side}")
-        )
+    def first(side: str, rows: DataFrame, length: Column) -> DataFrame:
+        some = F.slice("differing", 1, F.greatest(F.floor(length + 1e-6), F.lit(0)).cast("int") + 1)
+        member = F.struct("size", F.col("b").alias("node"), F.col("n_b").alias("n"), "linked").alias(side)
+        return rows.select("a", member, F.posexplode(some).alias(f"{side}_at", "shingle"))
 
-    both = first("x", F.floor(d / 2).cast("int") + 1).join(first("y", d + 1), ["a", "shingle"])
-    both = both.where("order_x < order_y AND NOT (linked_x AND linked_y)")
-    return both.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    x = first("x", rows, F.when(F.col("linked"), of_linked).otherwise(most / 2))
+    y = first("y", rows.where("NOT linked"), most)
+    common = f"(x.size + y.size - {ratio} * (x.n + y.n)) / 2 - 1e-6"
+    enough = f"least(x.size - x_at, y.size - y_at) >= {common}"
+    pairs = x.join(y, ["a", "shingle"]).where(f"(x.linked OR x < y) AND {enough}").select("a", F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct()
+
+    of = lambda side: rows.select("a", F.col("b").alias(side), F.col("n_b").alias(f"n_{side}"), F.col("differing").alias(f"differing_{side}"))
+    both = pairs.join(of("x"), ["a", "x"]).join(of("y"), ["a", "y"])
+    unlike = F.size("differing_x") + F.size("differing_y") - 2 * F.size(F.array_intersect("differing_x", "differing_y"))
+    both = both.select("x", "y", (F.col("n_x") + F.col("n_y")).alias("total"), unlike.alias("unlike"))
+    return both.where(f"100 * (total - unlike) >= {percent} * (total + unlike)").select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -196,20 +215,22 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     rows = (
         described.where("size(pieces) > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
+        .agg(F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
         # The more copies, the smaller the key: three bits above the 60 of the node.
         .withColumn("key", F.expr("shiftleft(7 - least(7, CAST(log2(copies) AS BIGINT)), 60) + node"))
-        .select("key", "doc_id", F.explode("pieces").alias("piece"))
+        .select("key", F.explode("pieces").alias("piece"))
+        .repartition("piece")  # shuffled once, for both the grouping and the join
     )
     shared = rows.groupBy("piece").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader < other")
     node_of = lambda key: F.col(key).bitwiseAND((1 << 60) - 1)
-    buckets = rows.join(shared.select("piece", "leader"), "piece").select("doc_id", node_of("leader").alias("a"), node_of("key").alias("b"))
-    buckets = stage(buckets.distinct(), "buckets")
-
-    fragments = stage(set_fragments(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
-    compared = stage(compare_with_leaders(buckets.where("a <> b").select("a", "b"), fragments, percent), "compared")
-    rest = overlaps(pairs_with_like_differences(compared, percent), fragments).where(links(percent))
-    groups = connected_components(compared.where("linked").select("a", "b").union(rest.select("a", "b")))
+    stars = rows.join(shared.select("piece", "leader"), "piece").where("key <> leader")
+    stars = stage(stars.select(node_of("leader").alias("a"), node_of("key").alias("b")).distinct(), "stars")
+
+    compared_nodes = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = described.join(compared_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    fragments = stage(set_fragments(docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
+    compared = stage(compare_with_leaders(stars, fragments, percent), "compared")
+    groups = connected_components(compared.where("linked").select("a", "b").union(linked_members(compared, percent)))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
