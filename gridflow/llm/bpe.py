@@ -37,7 +37,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _SAFE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
 #: Most chunks of text whose ids a worker remembers.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 200_000
 
 #: Longer words, in bytes, are merged one by one.
 WIDE_WORD = 48
@@ -193,7 +193,7 @@ class BytePairEncoder:
         """Does each pair of tokens encode to itself?"""
         codes, where = np.unique(left * len(self.tokens) + right, return_inverse=True)
         known = self._compatible
-        if len(known) > 2 * CACHE_WORDS:
+        if len(known) > CACHE_WORDS:
             known.clear()
         codes = codes.tolist()
         new = [divmod(c, len(self.tokens)) for c in codes if c not in known]
@@ -217,8 +217,9 @@ class BytePairEncoder:
         """Ids, as 32-bit bytes, of runs of text that the split pattern may cut further."""
         letters = lambda chunk: (chunk[1:] if chunk[:1] == " " else chunk).isalpha()
         split = [[c] if letters(c) else self._word.findall(c) for c in chunks]
-        words = list({w for cut in split for w in cut})
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
+        ids = {w: self._spaced.get(w[1:]) if w[0] == " " else None for w in {w for cut in split for w in cut}}
+        words = [w for w, known in ids.items() if known is None]
+        ids.update(zip(words, self.encode_words([w.encode() for w in words])))
         return [ids[cut[0]] if len(cut) == 1 else b"".join([ids[w] for w in cut]) for cut in split]
 
     def _encode_any(self, text: str) -> bytes:
@@ -240,12 +241,12 @@ class BytePairEncoder:
         is remembered with the ids it has behind a space, or None if white space at
         its edge would join that space.
         """
-        if len(self._spaced) > CACHE_WORDS:
-            self._spaced.clear()
         cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         at = cut.offsets.to_numpy()
         chunks = cut.flatten().dictionary_encode()
         index, distinct = chunks.indices.to_numpy().astype(np.int64), chunks.dictionary.to_pylist()
+        if len(self._spaced) > CACHE_WORDS:  # keep those that have come again
+            self._spaced = {c: self._spaced[c] for c in distinct if c in self._spaced}
         known = self._spaced
         new = [c for c in distinct if c not in known]
         plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]

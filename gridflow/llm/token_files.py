@@ -148,55 +148,41 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     return stage(map_batches(ordered, write, "part int, path string, n_tokens long"), "token-files")
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document in the files, each read by itself;
-    ``start`` is the number of ids in all documents before it."""
+def read_token_files(files: DataFrame, folder: str, with_ids: bool = True) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` and, if wanted, ``ids`` of every document
+    in the files, each read by itself. ``start`` is the number of ids in all documents
+    before it, and the checksum is that of the ids as 32-bit integers."""
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("path", F.coalesce(before, F.lit(0)).alias("start"))
     target = Folder(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = target.open()
-        for batch in batches:
-            for row in batch.to_pylist():
-                with store.open_input_file(row["path"]) as source:
-                    reader = TokenFileReader(source)
-                    starts = row["start"] + np.cumsum(np.append(0, reader.documents["n_tokens"].astype(np.int64)))
-                    for at in range(0, len(reader.documents), 500):
-                        some = range(at, min(at + 500, len(reader.documents)))
-                        ids = [reader.read(i) for i in some]
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with store.open_input_file(row["path"]) as source:
+                reader = TokenFileReader(source)
+                documents = reader.documents
+                starts = row["start"] + np.cumsum(np.append(0, documents["n_tokens"].astype(np.int64)))
+                for a in range(0, len(documents), 500):
+                    b = min(a + 500, len(documents))
+                    ids = [reader.read(i) for i in range(a, b)]
+                    columns = {
+                        "doc_id": pa.array(documents["doc_id"][a:b]),
+                        "start": pa.array(starts[a:b]),
+                        "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+                        "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                    }
+                    if with_ids:
                         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array(reader.documents["doc_id"][some.start : some.stop]),
-                                pa.array(starts[some.start : some.stop]),
-                                pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)),
-                            ],
-                            ["doc_id", "start", "ids"],
-                        )
+                        columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+                    yield pa.RecordBatch.from_pydict(columns)
 
     spread = placed.repartition(max(1, files.count()), "path")
-    return map_batches(spread, read, "doc_id long, start long, ids array<int>")
+    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's ids, each closed by id 2, and read them back."""
     target = new_run_dir(spark, "tokens")
     files = write_token_files(read_documents(spark, folder), read_vocabulary(), target, end_id=2)
-    return with_checksums(read_token_files(files, target))
-
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32``: the CRC-32 of the ids as 32-bit integers."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            content, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            sums = [zlib.crc32(content[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
-
-    return map_batches(tokens, check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(files, target, with_ids=False)

@@ -58,11 +58,11 @@ def test_token_files_hold_all_documents_in_order(spark, library):
     docs = documents(spark, TEXTS, 5).union(documents(spark, ["first"], -3)).repartition(4)
     folder = new_run_dir(spark, "tokens")
     files = token_files.write_token_files(docs, bpe.read_vocabulary(), folder, end_id=2)
-    rows = token_files.with_checksums(token_files.read_token_files(files, folder)).orderBy("doc_id").collect()
+    rows = token_files.read_token_files(files, folder).orderBy("doc_id").collect()
     start = 0
     for row, (doc_id, text) in zip(rows, [(-3, "first"), *enumerate(TEXTS, 5)], strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
-        assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()), ids)
         start += len(ids)
 
 
