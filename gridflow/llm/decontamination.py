@@ -1,9 +1,9 @@
 """Find benchmark items that leaked into training documents, edited copies too.
 
-Each item is looked for by its rarest word n-grams, as counted over all documents.
-Where a document holds some of them, the passage around is aligned with the item by
-the Smith-Waterman method, word by word. So an item is found although words were
-replaced, left out or put in.
+Each item is looked for by all of its word n-grams. Where a document holds one of
+them, the passage around is aligned with the item by the Smith-Waterman method, word
+by word. So an item is found although words were replaced, left out or put in, as long
+as one n-gram is whole.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridflow.llm.common import map_batches, read_documents, text_slices
 from gridflow.llm.words import shingles, word_hashes
 from gridflow.sources.tables import read_table
 
-#: Words in a seed, the share of an item's n-grams that are seeds, and their least number.
-SEED_WORDS, SEED_SHARE, LEAST_SEEDS = 3, 0.5, 8
+#: Words in an n-gram.
+SEED_WORDS = 3
 
 #: Points for a like word; unlike words and gaps cost one.
 MATCH = 2
@@ -28,35 +27,32 @@ MATCH = 2
 #: An item has leaked if its alignment reaches this share of a perfect one.
 LEAST_SCORE = 0.5
 
-#: Items whose seeds are looked for in one pass; more items take more passes.
+#: Items whose n-grams are looked for in one pass; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 
+#: Words of passages that are aligned together, shorter ones filled up.
+WORDS_AT_ONCE = 30_000
+
 
 class Items:
-    """Words and n-grams of some benchmark items."""
+    """Words of some benchmark items, and their n-grams sorted by hash."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = np.array([i for i, _ in rows], np.int64)
-        words, self.at = word_hashes([t for _, t in rows])
-        self.words = words
-        self.grams, self.gram_at = shingles(words, self.at, SEED_WORDS)
-        self.owner = np.repeat(np.arange(len(rows)), np.diff(self.gram_at))
-        self.place = np.arange(len(self.grams)) - self.gram_at[self.owner]
-        self.distinct = np.unique(self.grams)
-
-    def choose_seeds(self, frequency: np.ndarray) -> None:
-        """Keep each item's rarest n-grams, sorted by hash; ``frequency`` is of ``distinct``."""
-        often = frequency[np.searchsorted(self.distinct, self.grams)]
-        order = np.lexsort((self.grams, often, self.owner))
-        rank = np.arange(len(order)) - self.gram_at[self.owner[order]]
-        size = np.diff(self.gram_at)[self.owner[order]]
-        keep = order[rank < np.maximum(LEAST_SEEDS, np.ceil(SEED_SHARE * size))]
-        keep = keep[np.argsort(self.grams[keep], kind="stable")]
-        self.grams, self.owner, self.place = self.grams[keep], self.owner[keep], self.place[keep]
-
-
-def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
-    """The best local alignment of each item with its passage, as a share of a perfect one.
+        self.words, self.at = word_hashes([t for _, t in rows])
+        grams, gram_at = shingles(self.words, self.at, SEED_WORDS)
+        owner = np.repeat(np.arange(len(rows)), np.diff(gram_at))
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner = grams[order], owner[order]
+        self.place = order - gram_at[self.owner]
+
+    def words_of(self, item: int) -> np.ndarray:
+        return self.words[self.at[item] : self.at[item + 1]]
+
+
+def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The best local alignment of each item with its passage, as a share of a perfect
+    one, and the number of the passage's words up to its end.
 
     All pairs advance together, one word of the items at a time. Within such a row,
     a running maximum replaces the step from cell to cell.
@@ -65,36 +61,23 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     a, b = pad(items, np.uint64(1)), pad(passages, np.uint64(2))
     column = np.arange(b.shape[1] + 1)
     row = np.zeros((len(a), b.shape[1] + 1), np.int64)
-    best = np.zeros(len(a), np.int64)
+    best, end = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
     for i in range(a.shape[1]):
         new = np.maximum(row - 1, 0)
         new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(a[:, i : i + 1] == b, MATCH, -1))
         row = np.maximum.accumulate(new + column, axis=1) - column
-        best = np.maximum(best, row.max(1))
-    return best / (MATCH * np.array([len(x) for x in items]))
-
-
-def _count_grams(docs: DataFrame, items) -> dict[int, int]:
-    """In how many documents each of the items' n-grams occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = items.value.distinct
-        total = np.zeros(len(wanted), np.int64)
-        for _, texts in text_slices(batches):
-            grams, at = shingles(*word_hashes(texts), SEED_WORDS)
-            place = np.searchsorted(wanted, grams).clip(max=len(wanted) - 1)
-            hits = np.flatnonzero(wanted[place] == grams)
-            text = np.searchsorted(at, hits, side="right") - 1
-            total += np.bincount(np.unique(text * len(wanted) + place[hits]) % len(wanted), minlength=len(wanted))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["gram", "n"])
-
-    counts = map_batches(docs.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row["gram"]: row["n"] for row in counts.collect()}
+        top = row.max(1)
+        end = np.where(top > best, row.argmax(1), end)
+        best = np.maximum(best, top)
+    return best / (MATCH * np.array([len(x) for x in items])), end
 
 
 def _passages(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """``text, item, first word, last word + 1`` of each passage that holds seeds."""
+    """``text, item, first word, last word + 1`` of each passage that holds n-grams of an item.
+
+    An alignment that reaches ``LEAST_SCORE`` has at most as many words put in as the
+    item has words, so from any of its n-grams it reaches no further than that.
+    """
     grams, gram_at = shingles(words, at, SEED_WORDS)
     low, high = np.searchsorted(items.grams, grams, side="left"), np.searchsorted(items.grams, grams, side="right")
     hits = np.flatnonzero(high > low)
@@ -111,17 +94,29 @@ def _passages(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tuple
     new[1:] = (text[1:] != text[:-1]) | (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > length[1:] // 2)
     starts = np.flatnonzero(new)
     for a, b in zip(starts, np.append(starts[1:], len(order))):
-        margin = int(length[a]) // 4 + 2
+        margin = int(length[a])
         first, last = int(begin[a]) - margin, int(begin[b - 1] + length[a]) + margin
         i = text[a]
         yield int(i), int(owner[a]), max(0, first) + int(at[i]), min(int(at[i + 1]), last + int(at[i]))
 
 
+def _groups(passages: list[tuple[int, int, int, int]]) -> Iterator[list[tuple[int, int, int, int]]]:
+    """Passages of like length, few enough to be aligned together."""
+    group: list = []
+    for passage in sorted(passages, key=lambda p: p[3] - p[2]):
+        if group and (len(group) + 1) * (passage[3] - passage[2]) > WORDS_AT_ONCE:
+            yield group
+            group = []
+        group.append(passage)
+    if group:
+        yield group
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, first_word, last_word`` for each item found in a document.
 
-    ``score`` is the best alignment's share of a perfect one, and the words bound the
-    passage it lies in. Null texts, empty ones, and items of fewer than three words
+    ``score`` is the best alignment's share of a perfect one, and the words bound it
+    (``last_word`` is the one after it). Null texts, empty ones, and items of fewer than three words
     are never found. Repeated documents and items are reported each.
     """
     rows = [(r["item_id"], r["text"]) for r in benchmark.where("text is not null").select("item_id", "text").toLocalIterator()]
@@ -133,25 +128,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _find(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
-    spark = docs.sparkSession
-    items = Items(rows)
-    if len(rows):
-        counts = _count_grams(docs, spark.sparkContext.broadcast(items))
-        items.choose_seeds(np.array([counts.get(i, 0) for i in range(len(items.distinct))], np.int64))
-    shared = spark.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(Items(rows))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for rows, texts in text_slices(batches):
             words, at = word_hashes(texts)
-            passages = list(_passages(items, words, at))
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for start in range(0, len(passages), 256):
-                some = passages[start : start + 256]
-                scores = align([items.words[items.at[k] : items.at[k + 1]] for _, k, _, _ in some], [words[a:b] for _, _, a, b in some])
-                for score, (i, k, a, b) in zip(scores.tolist(), some):
-                    if score >= LEAST_SCORE:
-                        best[i, k] = max(best.get((i, k), (0.0, 0, 0)), (score, a - int(at[i]), b - int(at[i])))
+            for group in _groups(list(_passages(items, words, at))):
+                scores, ends = align([items.words_of(k) for _, k, _, _ in group], [words[a:b] for _, _, a, b in group])
+                leaks = np.flatnonzero(scores >= LEAST_SCORE)
+                if len(leaks):
+                    some = [(*group[j][:3], group[j][2] + int(ends[j])) for j in leaks]
+                    _, lengths = align([items.words_of(k)[::-1] for _, k, _, _ in some], [words[a:b][::-1] for _, _, a, b in some])
+                    for score, length, (i, k, _, b) in zip(scores[leaks].tolist(), lengths.tolist(), some):
+                        last = b - int(at[i])
+                        best[i, k] = max(best.get((i, k), (0.0, 0, 0)), (score, last - length, last))
             if best:
                 places = np.array(list(best))
                 score, first, last = zip(*best.values())

@@ -53,6 +53,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_items_with_edits_all_over_are_found_beside_exact_copies(spark):
+    items = [prose(i, 40) for i in range(1000, 1003)]
+    replaced = lambda text: " ".join("other" if i % 6 == 5 else w for i, w in enumerate(text.split()))
+    parts = items[1].split()
+    widened = " ".join([*parts[:16], *["new"] * 21, *parts[16:24], *["new"] * 18, *parts[24:]])
+    texts = [prose(1, 100) + " " + replaced(items[0]) + " " + prose(2, 100), replaced(items[2]), items[2], widened]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(1, 0), (2, 2), (3, 2), (4, 1)}
+    assert (found[1, 0]["first_word"], found[1, 0]["last_word"]) == (100, 140)
+    assert (found[3, 2]["score"], found[4, 1]["score"]) == (1.0, 41 / 80)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     """Every stage but the last keeps the columns; what it drops is mostly what the labels reject."""
     folder = f"{data_root}/sf0.01"
