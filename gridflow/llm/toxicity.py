@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.common import map_batches, read_documents, text_slices
 from gridflow.llm.labelled import Calibration, labelled_sample, learns_from
+from gridflow.llm.words import shingles, word_hashes
 from gridflow.sources.tables import read_table
 
 #: At most so many labelled documents of either class are learnt from.
@@ -31,8 +32,15 @@ WINDOW, STRIDE = 64, 48
 #: texts, and how many times as common they must be in toxic ones.
 SEQUENCES = {5: 20, 8: 6}
 
+#: Toxic texts that must hold a sequence, and how unlikely it must be that chance
+#: alone puts so many of the texts that hold it among the toxic ones.
+LEAST_TEXTS, MOST_CHANCE = 4, 1e-3
+
+#: A text is a near copy if more than this share of its runs of so many words came before.
+COPY_SHARE, COPY_WORDS = 1 / 3, 4
+
 #: Bytes of ordinary text, and of typical toxic text, in the dictionaries.
-ORDINARY_BYTES, TOXIC_BYTES = 8_000, 4_000
+ORDINARY_BYTES, TOXIC_BYTES = 8_000, 16_000
 
 #: Gains in bytes whose windows are counted.
 GAINS = np.arange(1, 11)
@@ -42,6 +50,19 @@ def _clean(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode("utf-8", "surrogatepass").split(), b""])
 
 
+def without_copies(texts: list[str]) -> list[str]:
+    """The texts without near copies of earlier ones: what those share says nothing of its class."""
+    runs, at = shingles(*word_hashes(texts), COPY_WORDS)
+    seen: set[int] = set()
+    kept = []
+    for i, text in enumerate(texts):
+        own = set(runs[at[i] : at[i + 1]].tolist())
+        if len(own & seen) <= COPY_SHARE * len(own):
+            kept.append(text)
+        seen |= own
+    return kept
+
+
 def sequences(text: bytes, length: int) -> np.ndarray:
     """A number for the byte sequence at each place; 0 where it reaches over two words."""
     data = np.frombuffer(text, np.uint8)
@@ -59,14 +80,25 @@ def _document_counts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(sequences(t, length)) for t in texts)]), return_counts=True)
 
 
+def significant(in_toxic: np.ndarray, in_ordinary: np.ndarray, toxic: int, ordinary: int) -> np.ndarray:
+    """Whether things in so many of the toxic and ordinary texts are more common in toxic ones.
+
+    By Chernoff's bound on the chance of such a split if both classes held them alike.
+    """
+    both, share = np.maximum(in_toxic + in_ordinary, 1), toxic / max(1, toxic + ordinary)
+    part = lambda n, expected: n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9))
+    surprise = part(in_toxic, both * share) + part(in_ordinary, both * (1 - share))
+    return (in_toxic >= LEAST_TEXTS) & (in_toxic > both * share) & (surprise > -np.log(MOST_CHANCE))
+
+
 def typical_sequences(toxic: list[bytes], ordinary: list[bytes], length: int, times: float) -> np.ndarray:
-    """Sequences that a share of the toxic texts hold, ``times`` the share of the ordinary ones."""
+    """Sequences that are ``times`` as common in toxic texts as in ordinary ones, and not by chance."""
     codes, in_toxic = _document_counts(toxic, length)
     others, in_others = _document_counts(ordinary, length)
     at = np.searchsorted(others, codes).clip(max=max(0, len(others) - 1))
     in_ordinary = np.where(others[at] == codes, in_others[at], 0) if len(others) else np.zeros(len(codes))
     ratio = ((in_toxic + 0.5) / (len(toxic) + 1)) / ((in_ordinary + 0.5) / (len(ordinary) + 1))
-    return codes[(ratio > times) & (in_toxic >= max(4, 0.03 * len(toxic))) & (codes > 0)]
+    return codes[(ratio > times) & significant(in_toxic, in_ordinary, len(toxic), len(ordinary)) & (codes > 0)]
 
 
 def typical_toxic_text(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
@@ -85,8 +117,9 @@ def typical_toxic_text(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
         runs.update(text[a:b] for a, b in zip(at[::2], at[1::2]))
     out = b""
     for run, _ in runs.most_common(TOXIC_BYTES // min(SEQUENCES)):
-        share, usual = (sum(run in t for t in texts) / (len(texts) + 1) for texts in (toxic, ordinary))
-        if share >= max(4 / len(toxic), 0.005) and share > 5 * usual and len(out) + len(run) <= TOXIC_BYTES:
+        held, usual = (sum(run in t for t in texts) for texts in (toxic, ordinary))
+        more = held / (len(toxic) + 1) > 5 * usual / (len(ordinary) + 1)
+        if more and significant(held, usual, len(toxic), len(ordinary)) and len(out) + len(run) <= TOXIC_BYTES:
             out = run + out
     return out
 
@@ -106,13 +139,12 @@ class ToxicityModel:
 
     def __init__(self, sample: list[tuple[str, int]], share: float):
         """One half of the sample trains the dictionaries, the other the calibration."""
-        texts = [(_clean(text), label) for text, label in sample]
-        toxic, ordinary = ([t for t, label in texts[::2] if label == c] for c in (1, 0))
+        toxic, ordinary = ([_clean(t) for t in without_copies([t for t, label in sample[::2] if label == c])] for c in (1, 0))
         base = b"".join(t[:200] for t in ordinary)[:ORDINARY_BYTES].ljust(8)
         self.dictionaries = base, base + typical_toxic_text(toxic, ordinary)
         self._compressors: tuple | None = None
-        held = texts[1::2] or [(b"", 0)]
-        self.calibration = Calibration(np.array([self.features(t) for t, _ in held]), np.array([c for _, c in held]), share)
+        held = sample[1::2] or [("", 0)]
+        self.calibration = Calibration(np.array([self.features(_clean(t)) for t, _ in held]), np.array([c for _, c in held]), share)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_compressors": None}

@@ -34,6 +34,29 @@ def test_toxic_words_are_learnt_from_labels(spark):
     assert judged(docs, labels, toxicity.fit_toxicity, "toxic") > 0.95
 
 
+def test_a_hundred_rare_toxic_words_are_learnt():
+    """The insults are made up, and each is in one of fifty toxic texts."""
+    rng = random.Random(5)
+    insults = ["".join(rng.choices("bcdfgklmnprstvz", k=7)) for _ in range(100)]
+
+    def text(i: int) -> str:
+        words = prose(i, 100).split()
+        if i % 2:
+            words[20], words[70] = rng.sample(insults, 2)
+        return " ".join(words)
+
+    texts = [(text(i), i % 2) for i in range(4_400)]
+    rng.shuffle(texts)
+    model = toxicity.ToxicityModel(texts[400:], 0.5)
+    right = (model.score([t for t, _ in texts[:400]]) >= 0.5) == [label == 1 for _, label in texts[:400]]
+    assert right.mean() > 0.9
+
+
+def test_near_copies_count_once():
+    texts = [prose(i, 60) for i in range(20)]
+    assert toxicity.without_copies([*texts, texts[3] + " more", "new " + texts[5]]) == texts
+
+
 def test_shouted_text_is_of_poor_quality(spark):
     texts = [prose(i, 80).upper().replace(" ", "!! ") if i % 4 == 0 else prose(i, 80) for i in range(400)]
     docs = documents(spark, texts + ODD, 0)
