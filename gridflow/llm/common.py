@@ -14,6 +14,9 @@ from gridflow.sources.tables import read_table
 #: Texts are handed to vectorised code in groups of about this many characters.
 SLICE_CHARS = 2_000_000
 
+#: Spark's setting for deleting a query's shuffle files when the query ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -28,11 +31,17 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     This cuts the lineage: what follows reads files that every executor sees,
-    so a lost executor costs only its running tasks.
+    so a lost executor costs only its running tasks. Spark deletes the shuffle files
+    behind the table as soon as it is written.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, label)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(DELETE_SHUFFLES, None)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(DELETE_SHUFFLES) if before is None else spark.conf.set(DELETE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

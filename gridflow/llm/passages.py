@@ -5,9 +5,11 @@ Spark finds for each window the first document with it. A window that an earlier
 document holds too is removed from the later one; overlapping windows merge into the
 longest possible spans.
 
-Each document hands a window on once, and Spark combines equal windows before it
-shuffles them. A passage that a third of all documents share makes a skewed join, whose
+Equal windows of some hundred documents are combined before they are shuffled, and then
+counted by Spark. A passage that a third of all documents share makes a skewed join, whose
 large partitions adaptive execution splits; nothing gathers the documents of a window.
+The hashes are handled in ``PARTS`` ranges, one after another, so only a part of them is on
+disk at a time.
 
 Hashes have 64 bits: two different windows are taken for the same once in 2**64 pairs.
 """
@@ -15,6 +17,7 @@ Hashes have 64 bits: two different windows are taken for the same once in 2**64
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +27,51 @@ from pyspark.sql import functions as F
 from gridflow.llm.common import map_batches, read_documents, stage, text_slices
 from gridflow.llm.words import covered, join_words, windows, within_text, word_hashes
 
+#: How many ranges of hashes are handled one after another.
+PARTS = 2
+
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def text_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, window``: the distinct windows of each text."""
+def window_counts(docs: DataFrame, length: int, part: int) -> DataFrame:
+    """``window, first, times``: how often a window of this part occurs, and the first document with it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            ids = rows.column("doc_id").to_numpy()
+            order = np.argsort(ids, kind="stable")
+            hashes, _, text = windows(*word_hashes([texts[i] for i in order], exact=True), length)
+            mine = hashes % np.uint64(PARTS) == part
+            found, first, times = np.unique(hashes[mine], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[order][text[mine][first]]), pa.array(times)], ["window", "first", "times"])
+
+    counts = map_batches(docs, count, "window long, first long, times long").repartition("window")
+    return counts.groupBy("window").agg(F.min("first").alias("first"), F.sum("times").alias("times"))
+
+
+def text_windows(docs: DataFrame, length: int, part: int) -> DataFrame:
+    """``doc_id, window``: the distinct windows of each text that belong to this part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             hashes, _, text = windows(*word_hashes(texts, exact=True), length)
+            mine = hashes % np.uint64(PARTS) == part
+            hashes, text = hashes[mine], text[mine]
             once = np.sort(np.unique(within_text(hashes, text), return_index=True)[1])
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text[once])), pa.array(hashes[once].view(np.int64))], ["doc_id", "window"])
 
-    return map_batches(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), cut, "doc_id long, window long")
+    return map_batches(docs, cut, "doc_id long, window long")
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, windows``: those of a document's windows that a smaller ``doc_id`` has too."""
-    found = text_windows(docs, length)
-    ends = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = stage(ends.where("first < last").select("window", "first"), "shared-windows")
-    later = found.join(shared, "window").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    found = []
+    for part in range(PARTS):
+        shared = stage(window_counts(named, length, part).where("times > 1").select("window", "first"), "shared-windows")
+        later = text_windows(named, length, part).join(shared, "window").where("doc_id > first")
+        found.append(stage(later.groupBy("doc_id").agg(F.collect_list("window").alias("windows")), "repeated-windows"))
+    return reduce(DataFrame.union, found).groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
 
 
 def _spans(removed: np.ndarray, at: np.ndarray) -> pa.Array:
