@@ -4,8 +4,8 @@ are nearly, but not quite, as near to the anchor.
 Vectors become whole numbers, and scores are exact inner products. The anchors are
 compared with all rows, block by block, as threshold joins in the manner of L2AP:
 
-* The inverted index of a block holds, for each dimension, the rows with their weights.
-  A row's first dimensions are left out as long as their norm alone can't reach the
+* The inverted index of a block holds, for each few dimensions, the rows with their
+  weights. A row's first dimensions are left out as long as their norm alone can't reach the
   threshold, whatever the anchor.
 * Scores are accumulated over the index. An anchor and a row whose partial score and
   remaining norm can't reach the threshold are dropped; the others get their whole score.
@@ -31,6 +31,9 @@ from gridflow.llm.common import map_batches, stage
 ANCHOR_ROWS = 500
 BLOCK_ROWS = 4_000
 
+#: The index holds so many neighbouring dimensions of a row, or none of them.
+POSTED_TOGETHER = 8
+
 #: The first threshold is this part of the largest possible score; each next one is this part of the last.
 FIRST_THRESHOLD, NEXT_THRESHOLD = 0.6, 0.6
 
@@ -68,18 +71,22 @@ def scores_from(anchors: np.ndarray, rows: np.ndarray, least: np.ndarray, norms:
     """
     lengths = np.sqrt((anchors.astype(float) ** 2).sum(1)) * (1 + 1e-9)
     needed = np.min(np.divide(least.astype(float), lengths, out=np.full(len(least), -np.inf), where=lengths > 0))
-    indexed = norms[:, 1:] >= needed
+    # Norms only grow, so the dimensions left out are a row's first ones.
+    left_out = (norms[:, 1:] < needed).sum(1) // POSTED_TOGETHER * POSTED_TOGETHER
+    order = np.argsort(left_out, kind="stable")
+    left_out, sorted_rows = left_out[order], rows[order]
     partial = np.zeros((len(anchors), len(rows)), rows.dtype)
-    for dimension in range(rows.shape[1]):
-        posting = np.flatnonzero(indexed[:, dimension])
-        if len(posting):
-            partial[:, posting] += anchors[:, dimension, None] * rows[posting, dimension]
-    left_out = (~indexed).sum(1)  # norms only grow, so these are a row's first dimensions
-    remaining = lengths[:, None] * norms[np.arange(len(rows)), left_out]
-    a, r = np.nonzero(partial.astype(float) + remaining + 1e-6 * (1 + remaining) >= least[:, None].astype(float))
-    scores = np.full(partial.shape, -math.inf, rows.dtype)
-    rest = np.where(indexed, 0, rows)
-    scores[a, r] = partial[a, r] + ((anchors[a] * rest[r]).sum(1) if left_out.any() else 0)
+    for first in range(0, rows.shape[1], POSTED_TOGETHER):
+        posting = np.searchsorted(left_out, first, side="right")  # so many rows have these dimensions in the index
+        some = slice(first, first + POSTED_TOGETHER)
+        partial[:, :posting] += anchors[:, some] @ sorted_rows[:posting, some].T
+    remaining = lengths[:, None] * norms[order, left_out]
+    reach = partial.astype(float) + remaining + 1e-6 * (1 + remaining) >= least[:, None].astype(float)
+    unfinished = np.flatnonzero(reach.any(0) & (left_out > 0))
+    rest = np.where(np.arange(rows.shape[1]) < left_out[unfinished, None], sorted_rows[unfinished], 0)
+    partial[:, unfinished] += anchors @ rest.T
+    scores = np.empty_like(partial)
+    scores[:, order] = np.where(reach, partial, -math.inf)
     return scores
 
 
