@@ -6,8 +6,9 @@ at its earliest accepted arrival, so a re-delivered file loads nothing new
 (and a name whose first copy was broken loads from its first good copy).
 Lines keep their file's earliest arrival over all entries as their arrival
 time, the order silver uses. Within one
-file, only the first line (lowest line number) of each raw feed code and raw
-instant text is kept. Lines with a wrong field count stay; silver drops them.
+file, only one line of each raw feed code and raw instant text is kept: the first
+with the right field count, else the first. Lines with a wrong field count can
+thus stay; silver drops them.
 """
 
 from __future__ import annotations
@@ -42,13 +43,13 @@ def accepted_files(landed: DataFrame) -> DataFrame:
 
 def bronze_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Text lines of ``files`` (file_name, arrival), deduplicated within each file
-    on the raw feed code and instant text, keeping the lowest line number."""
+    on the raw feed code and instant text, keeping the first whole line."""
     lines = raw.join(files.select("file_name", "arrival"), "file_name", "inner")
     # Ties on a repeated line number go to the same copy silver would prefer.
     typed = lines.withColumns({f"_t_{m}": parse_measure(m) for m in MEASURES}).withColumn(
         "_t_remarks", clean_remark("remarks")
-    )
-    order = ["line_no", *[f"_t_{c}" for c in TIE_BREAK]]
+    ).withColumn("_ragged", F.col("n_fields") != len(READING_FIELDS))
+    order = ["_ragged", "line_no", *[f"_t_{c}" for c in TIE_BREAK]]
     kept = first_arrival(typed, ["file_name", "feed_code", "datetime"], order=order)
     return kept.select(*BRONZE_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators import analytics, approx, audits, declared, models, monitoring, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import archive, incremental, jobs, replay
+from gridflow.plans import archive, database, declared_load, incremental, jobs, replay, withdraw
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
 from gridflow.sources import jdbc
@@ -265,6 +265,11 @@ def run_sql_path_daily_mix(spark: SparkSession, folder: str) -> DataFrame:
     return lake.create_table_as("gold", "daily_generation_mix", reports.daily_generation_mix(stored))
 
 
+def run_declared_silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each file into the declared table, or reject it whole."""
+    return declared_load.load_declared(grid_tables(spark, folder), fresh_lakehouse(spark, "declared_load"))
+
+
 # -- layers, incremental loads and reads --------------------------------------------
 
 
@@ -298,6 +303,13 @@ def run_silver_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.silver_merge_batch(t, lake, incremental.latest_new_file(t.landed_files))
 
 
+def run_withdraw_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Take back the file that silver took most readings from."""
+    lake = fresh_lakehouse(spark, "withdraw")
+    jobs.full_rebuild(grid_tables(spark, folder), lake)
+    return withdraw.withdraw_file(lake, withdraw.file_with_most_readings(lake.read_silver()))
+
+
 # -- sketches and samples --------------------------------------------------------
 
 
@@ -340,6 +352,15 @@ def run_jdbc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return jdbc.jdbc_round_trip(spark, stored, url, "silver_readings", {"driver": DERBY_DRIVER})
 
 
+def run_database_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every layer in a database, and return each day against its month's demand."""
+    url = f"jdbc:derby:memory:gridflow_{uuid.uuid4().hex[:8]};create=true"
+    layers = database.DatabaseLayers(spark, url, {"driver": DERBY_DRIVER}, rename="RENAME TABLE {old} TO {new}")
+    database.load_new_files(grid_tables(spark, folder), layers)
+    database.refresh(layers)
+    return layers.read(database.DAILY_VS_MONTHLY).orderBy("feed_code", "day")
+
+
 # -- models ---------------------------------------------------------------------------
 
 

@@ -22,8 +22,9 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators.series import join_on_keys
@@ -132,7 +133,29 @@ class Lakehouse:
             others = join_on_keys(stored, pairs.withColumnRenamed("month", month), ["feed_code", month], "left_anti")
             fresh = others.unionByName(fresh)
         # What is replaced can't be read at the same time, so the new rows are written apart first.
-        self.overwrite_partitions(layer, name, self.stage(fresh).hint("rebalance", month), [month])
+        self._replace_partitions(layer, name, self.stage(fresh), [{month: m} for m in months])
+
+    def delete_rows(self, layer: str, name: str, gone: Column, partition_by: list[str]) -> None:
+        """Delete the rows for which ``gone`` holds, by writing the partitions with such rows anew."""
+        table = self.read(layer, name)
+        touched = [r.asDict() for r in table.where(gone).select(*partition_by).distinct().collect()]
+        if touched:
+            in_one = lambda values: reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(v)) for c, v in values.items()))
+            rest = table.where(reduce(Column.__or__, map(in_one, touched))).where(~F.coalesce(gone, F.lit(False)))
+            self._replace_partitions(layer, name, self.stage(rest), touched)
+
+    def _replace_partitions(self, layer: str, name: str, rows: DataFrame, partitions: list[dict]) -> None:
+        """Let some partitions hold just ``rows``; those without any are dropped."""
+        columns = list(partitions[0])
+        self.overwrite_partitions(layer, name, rows.hint("rebalance", columns[0]), columns)
+        filled = [r.asDict() for r in rows.select(*columns).distinct().collect()]
+        self.drop_partitions(layer, name, [p for p in partitions if p not in filled])
+
+    def drop_partitions(self, layer: str, name: str, partitions: list[dict]) -> None:
+        value = lambda v: "null" if v is None else f"'{v}'"
+        listed = [f"PARTITION ({', '.join(f'{c} = {value(v)}' for c, v in p.items())})" for p in partitions]
+        if listed:
+            self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS {', '.join(listed)}")
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Write rows to a new folder beside the layers and read them back."""
@@ -200,7 +223,7 @@ class Lakehouse:
         t = self.spark.table(self.table(*SILVER_TABLE))
         return t.where(
             (F.col("month") >= F.trunc(F.to_date(lo), "month"))
-            & (F.col("month") <= F.to_date(hi))
+            & (F.col("month") <= F.to_date(hi - F.expr("INTERVAL '0.000001' SECOND")))
             & (F.col("feed_code") == F.lit(feed_code))
             & (F.col("datetime") >= lo)
             & (F.col("datetime") < hi)

@@ -1,19 +1,18 @@
 """Structured Streaming over reading lines: silver state, the daily mix,
 hourly demand windows, the quarantine of dropped lines and feed freshness.
 
-The stream carries raw lines (the raw_readings schema) in arrival order. Each
-micro-batch, inside ``foreachBatch``:
+The stream carries raw lines (the raw_readings schema) in arrival order. Its state is
+kept by feed and day. Each micro-batch, inside ``foreachBatch``:
 
 1. types the lines against the landed-file listing (a static table);
-2. keeps, per (feed, instant), the first arrival that no earlier batch holds,
-   and stores those rows in the silver state, partitioned by month and batch;
-3. recomputes the requested outputs for the months the batch touched from the
-   silver state and replaces just those month partitions.
-
-No watermark is used: a line of any age updates its month, and nothing is
-dropped for lateness. State lives in tables partitioned by batch id (see
-``gridflow.streaming.state``), so a replayed batch rewrites its own rows and
-never double counts; the checkpoint records which batches are done.
+2. keeps, per (feed, instant), the first arrival that no earlier batch holds, comparing
+   only with the state of the feed-days that the batch touches;
+3. recomputes the requested outputs for just those feed-days and stores them as their
+   newest version.
+
+No watermark is used: a line of any age updates its day, and nothing is dropped for
+lateness. A replayed batch rewrites its own rows and never double counts, and finished
+batches are folded together (see ``gridflow.streaming.state``).
 """
 
 from __future__ import annotations
@@ -22,11 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.functions.expressions import month_of, seconds_between, trunc_hour
+from gridflow.functions.expressions import day_of, month_of, seconds_between, trunc_hour
 from gridflow.operators import reports
+from gridflow.operators.series import join_on_keys
 from gridflow.operators.silver import (
     ARRIVAL_ORDER,
+    BAD_DATETIME,
+    BAD_FILE,
     DUPLICATE,
+    FIELD_COUNT,
     classify_lines,
     first_arrival,
     to_silver_rows,
@@ -34,12 +37,14 @@ from gridflow.operators.silver import (
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.schema import RAW_READINGS_SCHEMA, SILVER_COLUMNS
 from gridflow.sources.tables import GridTables
-from gridflow.streaming.state import BatchLog
+from gridflow.streaming.state import BatchLog, newest
 
 OUTPUTS = ("daily", "hourly", "quarantine", "freshness")
 
 HOURLY_COLUMNS = ["feed_code", "window_start", "n_readings", "avg_demand_mw", "max_demand_mw", "avg_generation_mw"]
 FRESHNESS_COLUMNS = ["feed_code", "n_rows", "first_datetime", "last_datetime", "last_arrival", "max_delay_days"]
+#: Why silver leaves out a line; the first that applies counts.
+REASONS = (BAD_FILE, FIELD_COUNT, BAD_DATETIME, DUPLICATE)
 QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "occurrences"]
 
 
@@ -64,14 +69,14 @@ def hourly_windows(silver: DataFrame) -> DataFrame:
 
 
 def freshness_parts(silver: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per feed and month: the pieces of the freshness report, which combine
-    across months with sum, min and max."""
+    """Per feed and day: the pieces of the freshness report, which combine
+    across days with sum, min and max."""
     files = landed.where(~F.col("is_dir")).groupBy(F.col("file_name").alias("source_file")).agg(
         F.min("modified_at").alias("_first_arrival"), F.max("modified_at").alias("_last_arrival")
     )
     s = silver.join(files, "source_file", "left")
     delay = F.floor(seconds_between("datetime", "_first_arrival") / F.lit(86400)).cast("long")
-    return s.groupBy("feed_code", month_of("datetime").alias("month")).agg(
+    return s.groupBy("feed_code", day_of("datetime").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
@@ -90,6 +95,11 @@ def combine_freshness(parts: DataFrame) -> DataFrame:
     )
 
 
+def combine_quarantined(lines: DataFrame) -> DataFrame:
+    """One row per line number: the first place in ``REASONS`` of its copies, and their number."""
+    return lines.groupBy("file_name", "line_no").agg(F.min("reason").alias("reason"), F.sum("occurrences").alias("occurrences"))
+
+
 class ReadingStreamJob:
     """Maintains silver and the chosen outputs from a stream of raw lines."""
 
@@ -98,7 +108,11 @@ class ReadingStreamJob:
         self.lake = lake
         self.outputs = outputs
         self.silver_state = BatchLog(lake, "silver", "stream_readings", ("month",))
-        self.quarantine_log = BatchLog(lake, "silver", "quarantine_log")
+        per_day = lambda name: BatchLog(lake, "gold", name, fold=newest("feed_code", "day"))
+        self.daily_log = per_day("stream_daily_generation_mix")
+        self.hourly_log = per_day("stream_hourly_demand")
+        self.freshness_log = per_day("stream_freshness_parts")
+        self.quarantine_log = BatchLog(lake, "silver", "quarantine_log", fold=combine_quarantined)
         lake.create_layers()
 
     # -- per micro-batch ------------------------------------------------------
@@ -114,67 +128,38 @@ class ReadingStreamJob:
         landed = self.tables.landed_files
         classified = classify_lines(batch, landed).persist()
         candidates = classified.where(F.col("reason").isNull()).drop("reason")
-        months = [
-            r["month"] for r in candidates.select(month_of("datetime").alias("month")).distinct().collect()
-        ]
-        prior = self.silver_state.before(batch_id)
-        prior_keys = None
-        if prior is not None and months:
-            prior_keys = prior.where(F.col("month").isin(months)).select(
-                "feed_code", "datetime", F.col("source_file").alias("_wf"), F.col("source_line").alias("_wl")
-            )
-        winners = first_arrival(candidates, ["feed_code", "datetime"], ARRIVAL_ORDER)
-        if prior_keys is not None:
-            winners = winners.join(
-                prior_keys,
-                winners["feed_code"].eqNullSafe(prior_keys["feed_code"]) & (winners["datetime"] == prior_keys["datetime"]),
-                "left_anti",
-            )
-        new_rows = to_silver_rows(winners).withColumn("month", month_of("datetime"))
-        self.silver_state.write(new_rows, batch_id)
-
+        days = self.lake.stage(candidates.select("feed_code", day_of("datetime").alias("day")).distinct())
+        months = [r["month"] for r in days.select(month_of("day").alias("month")).distinct().collect()]
+        new = first_arrival(candidates, ["feed_code", "datetime"], ARRIVAL_ORDER)
+        earlier = self.silver_state.before(batch_id)
+        if earlier is not None:
+            held = self._of_days(earlier, days, months).select("feed_code", "datetime")
+            new = join_on_keys(new, held, ["feed_code", "datetime"], "left_anti")
+        self.silver_state.write(to_silver_rows(new).withColumn("month", month_of("datetime")), batch_id)
         if "quarantine" in self.outputs:
-            self._quarantine(classified, prior_keys, new_rows, batch_id)
+            self._quarantine(classified, batch_id)
         classified.unpersist()
-        if not months:
-            return
-        state = self.silver_state.read().where(F.col("month").isin(months)).select(*SILVER_COLUMNS)
+
+        silver = self._of_days(self.silver_state.read(), days, months).select(*SILVER_COLUMNS)
         if "daily" in self.outputs:
-            self.lake.write_gold("stream_daily_generation_mix", reports.daily_generation_mix(state), months)
+            self.daily_log.write(reports.daily_generation_mix(silver), batch_id)
         if "hourly" in self.outputs:
-            self.lake.write_gold(
-                "stream_hourly_demand",
-                hourly_windows(state).withColumn("month", F.trunc(F.to_date("window_start"), "month")),
-                months,
-            )
+            self.hourly_log.write(hourly_windows(silver).withColumn("day", day_of("window_start")), batch_id)
         if "freshness" in self.outputs:
-            self.lake.write_gold("stream_freshness_parts", freshness_parts(state, landed), months)
-
-    def _quarantine(self, classified: DataFrame, prior_keys, new_rows: DataFrame, batch_id: int) -> None:
-        """Lines of this batch that silver does not keep, with their reason."""
-        winners = new_rows.select(
-            "feed_code", "datetime", F.col("source_file").alias("_wf"), F.col("source_line").alias("_wl")
-        )
-        if prior_keys is not None:
-            winners = winners.unionByName(prior_keys)
-        cands = classified.where(F.col("reason").isNull())
-        judged = cands.join(
-            winners,
-            cands["feed_code"].eqNullSafe(winners["feed_code"]) & (cands["datetime"] == winners["datetime"]),
-            "left",
-        ).select(
-            "file_name",
-            "line_no",
-            F.when((F.col("_wf") == F.col("file_name")) & (F.col("_wl") == F.col("line_no")), F.lit(None))
-            .otherwise(F.lit(DUPLICATE))
-            .alias("reason"),
-        )
-        dropped = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
-        lines = judged.unionByName(dropped).where(F.col("reason").isNotNull())
-        per_line = lines.groupBy("file_name", "line_no").agg(
-            F.first("reason").alias("reason"), F.count("*").alias("occurrences")
-        )
-        self.quarantine_log.write(per_line, batch_id)
+            self.freshness_log.write(freshness_parts(silver, landed), batch_id)
+
+    def _of_days(self, state: DataFrame, days: DataFrame, months: list) -> DataFrame:
+        """The state of some feed-days; only their months are read."""
+        rows = state.where(F.col("month").isin(months)).withColumn("day", day_of("datetime"))
+        return join_on_keys(rows, days, ["feed_code", "day"], "left_semi")
+
+    def _quarantine(self, classified: DataFrame, batch_id: int) -> None:
+        """Record the lines of this batch that silver did not take, with the place of their reason."""
+        kept = self.silver_state.read().where(F.col("batch_id") == batch_id)
+        kept = kept.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"))
+        reason = F.array_position(F.array(*map(F.lit, REASONS)), F.coalesce("reason", F.lit(DUPLICATE)))
+        lines = classified.select("file_name", "line_no", reason.alias("reason"), F.lit(1).cast("long").alias("occurrences"))
+        self.quarantine_log.write(combine_quarantined(lines.join(kept, ["file_name", "line_no"], "left_anti")), batch_id)
 
     # -- running and results ---------------------------------------------------
 
@@ -184,26 +169,24 @@ class ReadingStreamJob:
         return writer.start()
 
     def daily_mix(self) -> DataFrame:
-        return self.lake.read_gold("stream_daily_generation_mix").select(*reports.DAILY_MIX_COLUMNS)
+        return self._newest(self.daily_log).select(*reports.DAILY_MIX_COLUMNS)
 
     def hourly_demand(self) -> DataFrame:
-        return self.lake.read_gold("stream_hourly_demand").select(*HOURLY_COLUMNS)
+        return self._newest(self.hourly_log).select(*HOURLY_COLUMNS)
 
     def freshness(self) -> DataFrame:
-        return combine_freshness(self.lake.read_gold("stream_freshness_parts")).select(*FRESHNESS_COLUMNS)
+        return combine_freshness(self._newest(self.freshness_log)).select(*FRESHNESS_COLUMNS)
+
+    def _newest(self, log: BatchLog) -> DataFrame:
+        return log.fold(log.read())
 
     def quarantine(self) -> DataFrame:
-        """One row per quarantined line: its first reason and all its copies."""
-        log = self.quarantine_log.read()
-        first = F.min(F.struct("batch_id", "reason"))
-        lines = log.groupBy("file_name", "line_no").agg(
-            first["reason"].alias("reason"), F.sum("occurrences").cast("long").alias("occurrences")
-        )
+        """One row per quarantined line: the first reason that applies, and all its copies."""
+        lines = combine_quarantined(self.quarantine_log.read())
         # A line number repeated with other values may have a copy in silver.
-        sources = self.silver_state.read().select(
-            F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")
-        )
-        return lines.join(sources, ["file_name", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS)
+        sources = self.silver_state.read().select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"))
+        reason = F.element_at(F.array(*map(F.lit, REASONS)), F.col("reason").cast("int"))
+        return lines.join(sources, ["file_name", "line_no"], "left_anti").withColumn("reason", reason).select(*QUARANTINE_COLUMNS)
 
     def silver(self) -> DataFrame:
         return self.silver_state.read().select(*SILVER_COLUMNS)
