@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators import analytics, approx, audits, declared, models, monitoring, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import archive, database, declared_load, incremental, jobs, replay, withdraw
+from gridflow.plans import archive, backfill, database, declared_load, incremental, jobs, replay, withdraw
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
 from gridflow.sources import jdbc
@@ -389,6 +389,14 @@ def run_csv_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_silver().drop("source_line", "loaded_at")
 
 
+def run_workbook_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archived workbooks into fresh layers and return silver."""
+    lake = fresh_lakehouse(spark, "backfill")
+    files = read_table(spark, folder, "archive_files").where("file_name LIKE '%.xlsx'")
+    backfill.backfill_workbooks(lake, files.withColumnRenamed("archive_id", "file_id"))
+    return lake.read_silver().drop("source_line", "loaded_at")
+
+
 def run_feed_energy_balance_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly generation less sources and imports, per feed."""
     return monitoring.energy_balance_monthly(silver_of(spark, folder))
