@@ -52,13 +52,15 @@ def run_build_silver(spark: SparkSession, folder: str) -> DataFrame:
 def run_daily_generation_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily generation mix (computed with silver in the same plan)."""
     lake = fresh_lakehouse(spark, "daily")
-    return lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver_of(spark, folder)))
+    lake.write_gold("daily_generation_mix", reports.daily_generation_mix(silver_of(spark, folder)))
+    return lake.gold_report("daily_generation_mix")
 
 
 def run_monthly_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly demand summary (computed with silver in the same plan)."""
     lake = fresh_lakehouse(spark, "monthly")
-    return lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver_of(spark, folder)))
+    lake.write_gold("monthly_demand_summary", reports.monthly_demand_summary(silver_of(spark, folder)))
+    return lake.gold_report("monthly_demand_summary")
 
 
 def run_monthly_net_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,7 @@ def run_monthly_net_outages(spark: SparkSession, folder: str) -> DataFrame:
 def run_daily_vs_monthly(spark: SparkSession, folder: str) -> DataFrame:
     lake, _ = stored_silver(spark, folder, "vsmonthly")
     jobs.build_gold(lake)
-    return lake.read_gold("daily_vs_monthly")
+    return lake.gold_report("daily_vs_monthly")
 
 
 def run_build_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,6 +209,11 @@ class Lakehouse:
         t = self.read("gold", name)
         return t.drop("_pm")
 
+    def gold_report(self, name: str) -> DataFrame:
+        """A gold table in the order in which people read it: by feed, then by date."""
+        table = self.read_gold(name)
+        return table.orderBy("feed_code", "day" if "day" in table.columns else "month")
+
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.table(*SILVER_TABLE)).select(*SILVER_COLUMNS)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
 
+from gridflow.schema import EXPECTED_HEADER, LANDED_FILES_SCHEMA, READING_FIELDS
+
 TABLES = ["grid_feeds", "landed_files", "raw_readings", "file_notices"]
 
 
@@ -44,3 +47,26 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert len(got) == len(want)
     bad = [(a, b) for a, b in zip(got, want) if not all(_close(x, y) for x, y in zip(a, b))]
     assert not bad, bad[:3]
+
+
+RAW_SCHEMA = "file_name string, line_no int, n_fields int, " + ", ".join(f"{c} string" for c in READING_FIELDS)
+
+
+def raw_lines(spark, lines: list[tuple]):
+    """Made-up raw readings from ``(file, line number, feed, instant, generation)`` and, if
+    given, the number of fields and the remark."""
+    rows = []
+    for file, number, feed, at, generation, *more in lines:
+        n_fields, remark = (*more, *(16, "nan")[len(more) :])
+        rows.append((file, number, n_fields, feed, at, generation, *["1"] * 12, remark))
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def landed_entries(spark, files: list[tuple]):
+    """Made-up listing entries from ``(file, day of February 2024)`` and, if given, the header."""
+    rows = [(i, f"incoming/{f}", f, False, 1, dt.datetime(2024, 2, day), *(header or [EXPECTED_HEADER])) for i, (f, day, *header) in enumerate(files, 1)]
+    return spark.createDataFrame(rows, LANDED_FILES_SCHEMA)
+
+
+def same_rows(a, b) -> bool:
+    return sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
