@@ -12,8 +12,9 @@ for each fragment:
   one place.
 
 Equal sets are collapsed first, and all sets of a bucket are compared with its
-leader, the one with most copies. Those linked with it need no further comparison.
-Any other must differ from the leader in part as its own partner does, so only sets
+leader, the one with most copies. Those linked with it need no further comparison. If
+some are not, the group gets a leader from its middle, and is compared with that one.
+Any set still not linked must differ from the leader in part as its own partner does, so only sets
 that share such a difference are compared. A group of many copies thus costs about
 one comparison for each copy, and not one for each pair.
 """
@@ -164,7 +165,25 @@ def compare_with_leaders(stars: DataFrame, fragments: DataFrame, percent: int) -
     differ: the member's own first, as they are the rarer ones."""
     differ = lambda x, y: F.sort_array(F.flatten(F.collect_list(F.array_except(x, y))))
     found = overlaps(stars, fragments, differ("part_b", "part_a").alias("own"), differ("part_a", "part_b").alias("lacking"))
-    return found.select("a", "b", "n_a", "n_b", links(percent).alias("linked"), F.concat("own", "lacking").alias("differing"))
+    return found.select("a", "b", "n_a", "n_b", links(percent).alias("linked"), F.size("own").alias("n_own"), F.concat("own", "lacking").alias("differing"))
+
+
+def recentred(compared: DataFrame) -> DataFrame:
+    """``a, b``: the leaders and members of groups with unlinked members, each group led by
+    the set that most likely lies in its middle.
+
+    What a leader has to itself, all members lack, and so share as a difference from it. A
+    set with little of its own, such as the text that the others were edited from, leaves
+    them few differences in common, and so few pairs to compare.
+    """
+    rows = compared.join(compared.where("NOT linked").select("a").distinct(), "a", "left_semi")
+    rows = rows.select("a", "b", "n_own", (F.size("differing") - F.col("n_own")).alias("lacking"))
+    leaders = rows.groupBy("a").agg(F.avg("lacking").alias("own_of_a"))
+    far = F.col("n_own") + F.greatest(F.col("lacking") - F.col("own_of_a"), F.lit(0.0))
+    middle = rows.join(leaders, "a").groupBy("a", "own_of_a").agg(F.min(F.struct(far.alias("far"), "b")).alias("nearest"))
+    middle = middle.select("a", F.when(F.col("nearest.far") < F.col("own_of_a"), F.col("nearest.b")).otherwise(F.col("a")).alias("middle"))
+    members = rows.select("a", "b").union(leaders.select("a", F.col("a").alias("b"))).join(middle, "a")
+    return members.where("b <> middle").select(F.col("middle").alias("a"), "b").distinct()
 
 
 def linked_members(compared: DataFrame, percent: int) -> DataFrame:
@@ -230,7 +249,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     texts = described.join(compared_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     fragments = stage(set_fragments(docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
     compared = stage(compare_with_leaders(stars, fragments, percent), "compared")
-    groups = connected_components(compared.where("linked").select("a", "b").union(linked_members(compared, percent)))
+    central = stage(compare_with_leaders(stage(recentred(compared), "middles"), fragments, percent), "compared")
+    linked = compared.union(central).where("linked").select("a", "b")
+    groups = connected_components(linked.union(linked_members(central, percent)))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
