@@ -12,11 +12,11 @@ for each fragment:
   one place.
 
 Equal sets are collapsed first, and all sets of a bucket are compared with its
-leader, the one with most copies. Those linked with it need no further comparison. If
-some are not, the group gets a leader from its middle, and is compared with that one.
-Any set still not linked must differ from the leader in part as its own partner does, so only sets
-that share such a difference are compared. A group of many copies thus costs about
-one comparison for each copy, and not one for each pair.
+leader, the one with most copies. If some are not linked with it, the group's sets are
+described by how they differ from the group's middle, what most of them hold. Edited copies
+of one text have few such differences in common, and only sets that share one are compared.
+A group of many copies thus costs about one comparison for each copy, and not one for each
+pair.
 """
 
 from __future__ import annotations
@@ -165,61 +165,62 @@ def compare_with_leaders(stars: DataFrame, fragments: DataFrame, percent: int) -
     differ: the member's own first, as they are the rarer ones."""
     differ = lambda x, y: F.sort_array(F.flatten(F.collect_list(F.array_except(x, y))))
     found = overlaps(stars, fragments, differ("part_b", "part_a").alias("own"), differ("part_a", "part_b").alias("lacking"))
-    return found.select("a", "b", "n_a", "n_b", links(percent).alias("linked"), F.size("own").alias("n_own"), F.concat("own", "lacking").alias("differing"))
+    return found.select("a", "b", "n_a", "n_b", links(percent).alias("linked"), F.concat("own", "lacking").alias("differing"))
 
 
-def recentred(compared: DataFrame) -> DataFrame:
-    """``a, b``: the leaders and members of groups with unlinked members, each group led by
-    the set that most likely lies in its middle.
+def differences_from_middle(compared: DataFrame) -> DataFrame:
+    """``a, node, n, differing`` for all sets of the groups with unlinked members, leaders
+    included: the shingles in which a set differs from the middle of its group.
 
-    What a leader has to itself, all members lack, and so share as a difference from it. A
-    set with little of its own, such as the text that the others were edited from, leaves
-    them few differences in common, and so few pairs to compare.
+    The middle holds what more than half of the group's sets hold; it need not be a set of
+    the corpus. It differs from the leader in the shingles in which most members do.
     """
     rows = compared.join(compared.where("NOT linked").select("a").distinct(), "a", "left_semi")
-    rows = rows.select("a", "b", "n_own", (F.size("differing") - F.col("n_own")).alias("lacking"))
-    leaders = rows.groupBy("a").agg(F.avg("lacking").alias("own_of_a"))
-    far = F.col("n_own") + F.greatest(F.col("lacking") - F.col("own_of_a"), F.lit(0.0))
-    middle = rows.join(leaders, "a").groupBy("a", "own_of_a").agg(F.min(F.struct(far.alias("far"), "b")).alias("nearest"))
-    middle = middle.select("a", F.when(F.col("nearest.far") < F.col("own_of_a"), F.col("nearest.b")).otherwise(F.col("a")).alias("middle"))
-    members = rows.select("a", "b").union(leaders.select("a", F.col("a").alias("b"))).join(middle, "a")
-    return members.where("b <> middle").select(F.col("middle").alias("a"), "b").distinct()
+    members = rows.groupBy("a", "n_a").agg(F.count("*").alias("members"))
+    common = rows.select("a", F.explode("differing").alias("shingle")).groupBy("a", "shingle").count()
+    common = common.join(members, "a").where("2 * count > members").groupBy("a").agg(F.collect_list("shingle").alias("middle"))
+    middles = members.join(common, "a", "left").select("a", "n_a", F.coalesce("middle", F.array().cast("array<int>")).alias("middle"))
+    other = F.concat(F.array_except("differing", "middle"), F.array_except("middle", "differing"))
+    found = rows.select("a", "b", "n_b", "differing").join(middles.drop("n_a"), "a").select("a", F.col("b").alias("node"), F.col("n_b").alias("n"), F.sort_array(other).alias("differing"))
+    return found.union(middles.select("a", "a", "n_a", F.sort_array("middle")))
 
 
 def linked_members(compared: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links between members that are not both linked to their leader.
-
-    Let ``d(x)`` be the number of shingles in which ``x`` and the leader ``L`` differ,
-    and ``r = (100 - percent) / (100 + percent)``. ``x`` and ``y`` link if they differ
-    in at most ``r (|x| + |y|)`` shingles, so they must differ from ``L`` in at least
-    ``(d(x) + d(y) - r (|x| + |y|)) / 2`` common ones. As in any fixed order two sets
-    with ``c`` common elements share one of the first ``size - c + 1`` of each, only so
-    many of a member's differing shingles have to be joined. ``y`` is not linked to
-    ``L``, that is ``d(y) > r (|y| + |L|)``; ``x`` is linked, or has ``d(x) <= d(y)``.
-    Behind the first common element, both must still have ``c - 1`` others.
+    """``a, b``: links that connect the sets of groups whose members aren't all linked to their leader.
+
+    Let ``d(x)`` be the number of shingles in which ``x`` differs from the middle of its
+    group. ``x`` and ``y`` link if they differ in at most ``r (|x| + |y|)`` shingles, with
+    ``r = (100 - percent) / (100 + percent)``. With ``room(x) = r |x| - d(x)``:
+
+    * If ``room(x) + room(y) >= 0``, they link. So both link to the set with most room, and
+      all such sets, the core, are connected by one link each.
+    * Otherwise they link only if at least ``-(room(x) + room(y)) / 2`` of their differences
+      are the same. One of the two is outside the core. As in any fixed order two sets with
+      ``c`` common elements share one of the first ``size - c + 1`` of each, only so many
+      have to be joined. Behind the first common one, both must still have ``c - 1`` others.
     """
-    ratio = (100 - percent) / (100 + percent)
-    most = F.col("n_b") * (100 - percent) / percent  # by which a linked partner differs at most
-    open_leaders = compared.where("NOT linked").select("a").distinct()
-    rows = compared.join(open_leaders, "a", "left_semi").withColumn("size", F.size("differing"))
-    of_linked = (F.col("size") + ratio * (F.col("n_b") - F.col("n_a"))) / 2
-
-    def first(side: str, rows: DataFrame, length: Column) -> DataFrame:
-        some = F.slice("differing", 1, F.greatest(F.floor(length + 1e-6), F.lit(0)).cast("int") + 1)
-        member = F.struct("size", F.col("b").alias("node"), F.col("n_b").alias("n"), "linked").alias(side)
+    unlike, alike = 100 + percent, 100 - percent  # whole numbers keep the limit exact
+    rows = stage(differences_from_middle(compared).withColumn("room", F.col("n") * alike - F.size("differing") * unlike), "differences")
+    cores = rows.groupBy("a").agg(F.max(F.struct("room", "node")).alias("core"))
+    rows = rows.join(cores, "a").withColumn("inside", F.col("room") + F.col("core.room") >= 0)
+    near = rows.where("inside AND node <> core.node").select(F.col("core.node").alias("a"), F.col("node").alias("b"))
+
+    def first(side: str, rows: DataFrame, missing: Column) -> DataFrame:
+        least = F.greatest(F.ceil(missing / (2 * unlike)), F.lit(1))
+        some = F.slice("differing", 1, F.greatest(F.size("differing") - least + 1, F.lit(0)).cast("int"))
+        member = F.struct("node", F.size("differing").alias("size"), "room", "inside").alias(side)
         return rows.select("a", member, F.posexplode(some).alias(f"{side}_at", "shingle"))
 
-    x = first("x", rows, F.when(F.col("linked"), of_linked).otherwise(most / 2))
-    y = first("y", rows.where("NOT linked"), most)
-    common = f"(x.size + y.size - {ratio} * (x.n + y.n)) / 2 - 1e-6"
-    enough = f"least(x.size - x_at, y.size - y_at) >= {common}"
-    pairs = x.join(y, ["a", "shingle"]).where(f"(x.linked OR x < y) AND {enough}").select("a", F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct()
-
-    of = lambda side: rows.select("a", F.col("b").alias(side), F.col("n_b").alias(f"n_{side}"), F.col("differing").alias(f"differing_{side}"))
+    x = first("x", rows, F.col("core.room") - F.col("room"))
+    y = first("y", rows.where("NOT inside"), -F.col("core.room") - F.col("room"))
+    enough = f"{2 * unlike} * least(x.size - x_at, y.size - y_at) >= -(x.room + y.room)"
+    pairs = x.join(y, ["a", "shingle"]).where(f"x.node <> y.node AND (x.inside OR x.node < y.node) AND {enough}")
+    pairs = pairs.select("a", F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct()
+    of = lambda side: rows.select("a", F.col("node").alias(side), F.col("room").alias(f"room_{side}"), F.col("differing").alias(f"differing_{side}"))
     both = pairs.join(of("x"), ["a", "x"]).join(of("y"), ["a", "y"])
-    unlike = F.size("differing_x") + F.size("differing_y") - 2 * F.size(F.array_intersect("differing_x", "differing_y"))
-    both = both.select("x", "y", (F.col("n_x") + F.col("n_y")).alias("total"), unlike.alias("unlike"))
-    return both.where(f"100 * (total - unlike) >= {percent} * (total + unlike)").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    same = F.size(F.array_intersect("differing_x", "differing_y"))
+    far = both.where(F.col("room_x") + F.col("room_y") + 2 * unlike * same >= 0)
+    return near.union(far.select("x", "y"))
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -249,9 +250,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     texts = described.join(compared_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     fragments = stage(set_fragments(docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
     compared = stage(compare_with_leaders(stars, fragments, percent), "compared")
-    central = stage(compare_with_leaders(stage(recentred(compared), "middles"), fragments, percent), "compared")
-    linked = compared.union(central).where("linked").select("a", "b")
-    groups = connected_components(linked.union(linked_members(central, percent)))
+    groups = connected_components(compared.where("linked").select("a", "b").union(linked_members(compared, percent)))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
