@@ -15,9 +15,9 @@ import heapq
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,16 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: can be cut there before the full pattern is applied.
 _SAFE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
-#: Most chunks of text whose ids a worker remembers.
-CACHE_WORDS = 200_000
+#: A worker that remembers the ids of more words than this forgets them all.
+CACHE_WORDS = 400_000
+
+#: Characters of text that are encoded at once.
+ENCODE_CHARS = 4_000_000
 
 #: Longer words, in bytes, are merged one by one.
 WIDE_WORD = 48
 
-NO_RANK = 1 << 40
+NO_RANK = 1 << 30
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -56,11 +59,47 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def as_pieces(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Cut token ids into runs of the given sizes, each as little-endian 32-bit bytes."""
-    raw = ids.astype("<u4").tobytes()
-    ends = (4 * np.cumsum(sizes)).tolist()
-    return [raw[a:b] for a, b in zip([0, *ends], ends)]
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of many stretches, one stretch after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each of many neighbouring stretches."""
+    total = np.append(0, np.cumsum(values))
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def in_order(tokens: np.ndarray, owners: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens sorted by the word they belong to, and how many each word has."""
+    return tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=words)
+
+
+class Memory:
+    """Distinct strings, numbered as they come, with the token ids of each. At first
+    these are the empty string, which has none, and the given tokens.
+
+    The strings are the dictionary of an Arrow column, so that any number of them is
+    looked up, and the new ones added, in one pass.
+    """
+
+    def __init__(self, tokens: dict[str, int]):
+        self.strings = pa.array(["", *tokens], pa.large_string())
+        self.sizes, self.ids = np.array([0, *(1 for _ in tokens)]), np.array([*tokens.values()], np.int32)
+
+    def look_up(self, strings: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """The number of each string, and the new strings, whose ids must be added next."""
+        known = len(self.strings)
+        if not len(strings):
+            return np.zeros(0, np.int32), []
+        numbers = pa.chunked_array([self.strings, strings]).dictionary_encode().chunk(1)
+        self.strings = numbers.dictionary
+        return numbers.indices.to_numpy(), self.strings.slice(known).to_numpy(zero_copy_only=False).tolist()
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.sizes = np.append(self.ids, ids.astype(np.int32)), np.append(self.sizes, sizes)
 
 
 class BytePairEncoder:
@@ -75,21 +114,22 @@ class BytePairEncoder:
         self.tokens = [b""] * (1 + max([*ids.values(), *self.specials.values()]))
         for token, i in [*ids.items(), *((t.encode(), i) for t, i in self.specials.items())]:
             self.tokens[i] = token
-        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)])
+        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int32)
         self._read_merges(spec["model"]["merges"], ids, as_bytes)
         self._read_prefixes(ids)
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self._word = regex.compile(WORD_PATTERN)
-        self._compatible: dict[int, bool] = {}
-        self._spaced: dict[str, bytes | None] = {}
+        self._pairs, self._fits = np.array([1 << 62]), np.array([False])
+        self._words, self._chunks = Memory(self.specials), Memory({})
 
     def _read_merges(self, merges: list, ids: dict[bytes, int], as_bytes) -> None:
         """Merges as sorted pair codes with the rank and the joined token of each."""
         pairs = [tuple(map(as_bytes, m if isinstance(m, list) else m.split(" "))) for m in merges]
         codes = np.array([ids[a] * len(self.tokens) + ids[b] for a, b in pairs])
         order = np.argsort(codes)
-        self.pair_codes, self.pair_ranks = np.append(codes[order], 1 << 62), np.append(order, NO_RANK)
-        self.joined = np.array([ids[a + b] for a, b in pairs] + [0])  # by rank
+        self.pair_codes, self.pair_ranks = np.append(codes[order], 1 << 62), np.append(order, NO_RANK).astype(np.int32)
+        self.joined = np.array([ids[a + b] for a, b in pairs] + [0], np.int32)  # by rank
+        self.byte_ranks = self._ranks(self.byte_ids[:, None], self.byte_ids[None, :])
 
     def _read_prefixes(self, ids: dict[bytes, int]) -> None:
         """All token prefixes as a tree: sorted ``node * 256 + byte`` codes, the
@@ -104,44 +144,54 @@ class BytePairEncoder:
         self.token_at = np.array([ids.get(p, -1) for p in nodes])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        codes = left * len(self.tokens) + right
+        codes = left.astype(np.int64) * len(self.tokens) + right
         at = np.searchsorted(self.pair_codes, codes)
         return np.where((self.pair_codes[at] == codes) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_RANK)
 
-    def merge(self, words: list[bytes]) -> list[bytes]:
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Exact byte-pair merging: in every word, join the leftmost pair of the
-        lowest rank until no pair can be joined. Gives each word's ids as 32-bit bytes."""
-        out: list = [None] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        while order and len(words[order[-1]]) > WIDE_WORD:
-            i = order.pop()
-            out[i] = self._merge_wide(words[i])
+        lowest rank until no pair can be joined. Gives all ids in a row, and how
+        many each word has."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts, text = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(words) + b"\0", np.uint8)
+        wide = np.flatnonzero(lengths > WIDE_WORD).tolist()
+        tokens = [np.zeros(0, np.int32), *(self._merge_wide(words[i]) for i in wide)]
+        owners = [np.zeros(0, np.int64), *(np.full(len(t), i) for i, t in zip(wide, tokens[1:]))]
+        order = np.argsort(lengths, kind="stable")[: len(words) - len(wide)]
         for start in range(0, len(order), 4096):
             some = order[start : start + 4096]
-            width = len(words[some[-1]])
-            padded = b"".join([words[i].ljust(width + 1, b"\0") for i in some])
-            ids = self.byte_ids[np.frombuffer(padded, np.uint8).reshape(len(some), width + 1)]
-            ids[np.arange(width + 1) >= np.array([len(words[i]) for i in some])[:, None]] = -1
-            ranks = self._ranks(ids[:, :-1], ids[:, 1:])
-            rows, columns = np.arange(len(some)), np.arange(width + 1)
-            while True:
-                at = ranks[rows].argmin(1)
-                best = ranks[rows, at]
-                rows, at, best = rows[best < NO_RANK], at[best < NO_RANK], best[best < NO_RANK]
-                if not len(rows):
-                    break
-                source = np.minimum(columns + (columns > at[:, None]), width)
-                ids[rows] = np.take_along_axis(ids[rows], source, 1)
-                ids[rows, at] = self.joined[best]
-                ranks[rows] = np.take_along_axis(ranks[rows], np.minimum(source[:, :-1], width - 1), 1)
-                ranks[rows, at] = self._ranks(ids[rows, at], ids[rows, at + 1])
-                inner = at > 0
-                ranks[rows[inner], at[inner] - 1] = self._ranks(ids[rows[inner], at[inner] - 1], ids[rows[inner], at[inner]])
-            for i, word in zip(some, as_pieces(ids[ids >= 0], (ids >= 0).sum(1))):
-                out[i] = word
-        return out
-
-    def _merge_wide(self, word: bytes) -> bytes:
+            ids = self._merge_narrow(text, starts[some], lengths[some])
+            tokens.append(ids[ids >= 0])
+            owners.append(np.repeat(some, (ids >= 0).sum(1)))
+        return in_order(np.concatenate(tokens), np.concatenate(owners), len(words))
+
+    def _merge_narrow(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge words of similar length side by side: a row of ids for each, filled up with -1."""
+        width = int(lengths[-1])
+        columns = np.arange(width + 1)
+        padded = text[np.minimum(starts[:, None] + columns, len(text) - 1)]
+        ids = np.where(columns < lengths[:, None], self.byte_ids[padded], -1)
+        ranks = np.where(columns[1:] < lengths[:, None], self.byte_ranks[padded[:, :-1], padded[:, 1:]], NO_RANK)
+        done, rows = np.full_like(ids, -1), np.arange(len(ids))
+        while len(rows):
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            go = best < NO_RANK
+            if not go.all():
+                done[rows[~go], : ids.shape[1]] = ids[~go]
+                rows, ids, ranks, at, best = rows[go], ids[go], ranks[go], at[go], best[go]
+            # Every row loses one id, so the table gets narrower by a column.
+            each, keep = np.arange(len(rows)), np.arange(ids.shape[1]) != at[:, None] + 1
+            ids = ids[keep].reshape(len(rows), ids.shape[1] - 1)
+            ranks = ranks[keep[:, 1:]].reshape(len(rows), ranks.shape[1] - 1)
+            ids[each, at] = self.joined[best]
+            inner = at < ranks.shape[1]
+            ranks[each[inner], at[inner]] = self._ranks(ids[each[inner], at[inner]], ids[each[inner], at[inner] + 1])
+            inner = at > 0
+            ranks[each[inner], at[inner] - 1] = self._ranks(ids[each[inner], at[inner] - 1], ids[each[inner], at[inner]])
+        return done
+
+    def _merge_wide(self, word: bytes) -> np.ndarray:
         """The same merging with a queue, whose time hardly depends on the word's length."""
         ids = self.byte_ids[np.frombuffer(word, np.uint8)]
         queue = [(r, i, a, b) for i, (r, a, b) in enumerate(zip(self._ranks(ids[:-1], ids[1:]).tolist(), ids[:-1].tolist(), ids[1:].tolist())) if r < NO_RANK]
@@ -159,7 +209,7 @@ class BytePairEncoder:
             for x, y in ((before[i], i), (i, after[i])):
                 if x >= 0 and y < len(ids) and (r := int(self._ranks(np.array(ids[x]), np.array(ids[y])))) < NO_RANK:
                     heapq.heappush(queue, (r, x, ids[x], ids[y]))
-        return np.array([t for t in ids if t >= 0], "<u4").tobytes()
+        return np.array([t for t in ids if t >= 0], np.int32)
 
     def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Greedy cuts into the longest tokens: the tokens, and the word of each.
@@ -192,87 +242,93 @@ class BytePairEncoder:
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Does each pair of tokens encode to itself?"""
         codes, where = np.unique(left * len(self.tokens) + right, return_inverse=True)
-        known = self._compatible
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        codes = codes.tolist()
-        new = [divmod(c, len(self.tokens)) for c in codes if c not in known]
-        merged = self.merge([self.tokens[a] + self.tokens[b] for a, b in new])
-        for (a, b), ids, pair in zip(new, merged, as_pieces(np.array(new), np.full(len(new), 2))):
-            known[a * len(self.tokens) + b] = ids == pair
-        return np.array([known[c] for c in codes], bool)[where]
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        if len(self._pairs) > CACHE_WORDS:
+            self._pairs, self._fits = self._pairs[-1:], self._fits[-1:]
+        new = codes[self._pairs[np.searchsorted(self._pairs, codes)] != codes]
+        if len(new):
+            a, b = np.divmod(new, len(self.tokens))
+            merged, sizes = self.merge([self.tokens[x] + self.tokens[y] for x, y in zip(a.tolist(), b.tolist())])
+            first = np.cumsum(sizes) - sizes
+            fits = (sizes == 2) & (merged[first] == a) & (merged[np.minimum(first + 1, len(merged) - 1)] == b)
+            places = np.searchsorted(self._pairs, new)
+            self._pairs, self._fits = np.insert(self._pairs, places, new), np.insert(self._fits, places, fits)
+        return self._fits[np.searchsorted(self._pairs, codes)][where]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Speculate on every word, verify all neighbours at once, merge the rest.
-        Gives each word's ids as 32-bit bytes."""
+        Gives all ids in a row, and how many each word has."""
         tokens, owners = self.propose(words)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
-        failed = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]).tolist()
-        cuts = as_pieces(tokens, np.bincount(owners, minlength=len(words)))
-        for i, ids in zip(failed, self.merge([words[i] for i in failed])):
-            cuts[i] = ids
-        return cuts
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids, as 32-bit bytes, of runs of text that the split pattern may cut further."""
-        letters = lambda chunk: (chunk[1:] if chunk[:1] == " " else chunk).isalpha()
-        split = [[c] if letters(c) else self._word.findall(c) for c in chunks]
-        ids = {w: self._spaced.get(w[1:]) if w[0] == " " else None for w in {w for cut in split for w in cut}}
-        words = [w for w, known in ids.items() if known is None]
-        ids.update(zip(words, self.encode_words([w.encode() for w in words])))
-        return [ids[cut[0]] if len(cut) == 1 else b"".join([ids[w] for w in cut]) for cut in split]
-
-    def _encode_any(self, text: str) -> bytes:
-        """For texts with special tokens or more than single spaces between words."""
+        failed = np.zeros(len(words), bool)
+        failed[owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+        again = np.flatnonzero(failed)
+        merged, sizes = self.merge([words[i] for i in again.tolist()])
+        right = ~failed[owners]
+        return in_order(np.append(tokens[right], merged), np.append(owners[right], np.repeat(again, sizes)), len(words))
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in a row, and how many each chunk has, of special tokens and of runs of
+        text that the split pattern may cut further."""
+        if len(self._words.strings) > CACHE_WORDS:
+            self._words = Memory(self.specials)
+        whole = lambda chunk: (chunk[1:] if chunk[:1] == " " else chunk).isalpha() or chunk in self.specials
+        cuts = [(c,) if whole(c) else self._word.findall(c) for c in chunks]
+        numbers, new = self._words.look_up(pa.array(chain.from_iterable(cuts), pa.large_string()))
+        self._words.add(*self.encode_words([w.encode() for w in new]))
+        sizes = self._words.sizes
+        ids = self._words.ids[spans((np.cumsum(sizes) - sizes)[numbers], sizes[numbers])]
+        return ids, sums(sizes[numbers], np.fromiter(map(len, cuts), np.int64, len(cuts)))
+
+    def _cut_any(self, text: str) -> list[str]:
+        """The chunks of a text with special tokens or more than single spaces between words."""
         out = []
         for part in self._cut.split(text) if self._cut else [text]:
-            if part in self.specials:
-                out.append(struct.pack("<I", self.specials[part]))
-            else:
-                first, *rest = _SAFE_SPACE.split(part)
-                out += self.encode_chunks([first, *(" " + c for c in rest)])
-        return b"".join(out)
+            first, *rest = [part] if part in self.specials else _SAFE_SPACE.split(part)
+            out += [first, *(" " + c for c in rest)]
+        return out
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids in a row, and where each text's begin (one entry more
         than texts). Special tokens in a text get their own id.
 
-        Texts are cut at their spaces, and each distinct chunk is looked up once. It
-        is remembered with the ids it has behind a space, or None if white space at
-        its edge would join that space.
+        Texts are cut at their spaces, and each distinct chunk is looked up once in the
+        memory, which holds the ids that it has behind a space. White space at a chunk's
+        edge would join that space, so such a chunk has no ids there, and the texts with
+        it are cut with more care.
         """
+        if len(self._chunks.strings) > CACHE_WORDS:
+            self._chunks = Memory({})
         cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         at = cut.offsets.to_numpy()
-        chunks = cut.flatten().dictionary_encode()
-        index, distinct = chunks.indices.to_numpy().astype(np.int64), chunks.dictionary.to_pylist()
-        if len(self._spaced) > CACHE_WORDS:  # keep those that have come again
-            self._spaced = {c: self._spaced[c] for c in distinct if c in self._spaced}
-        known = self._spaced
-        new = [c for c in distinct if c not in known]
-        plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, self.encode_chunks([" " + c for c in plain])))
-
-        # Behind the distinct chunks stand the first chunks of all texts, which have no space before them.
-        ids = [known[c] for c in distinct]
-        firsts = [distinct[i] for i in index[at[:-1]]]
-        unsafe = np.array([i is None for i in ids])[index]
-        unsafe[at[:-1]] = [(n > 1 and (not c or c[-1].isspace())) for n, c in zip(np.diff(at), firsts)]
-        index[at[:-1]] = len(ids) + np.arange(len(texts))
-        ids = [i or b"" for i in ids]
-        for i in np.unique(np.searchsorted(at, np.flatnonzero(unsafe), side="right") - 1).tolist() + [i for i, t in enumerate(texts) if any(s in t for s in self.specials)]:
-            firsts[i], index[at[i] + 1 : at[i + 1]] = None, len(ids) + len(texts)
-        ids += self.encode_chunks([c or "" for c in firsts]) + [b""]
-        for i, c in enumerate(firsts):
-            if c is None:
-                ids[i - len(texts) - 1] = self._encode_any(texts[i])
-
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        places = np.cumsum(sizes) - sizes
-        long = sizes[index]
-        ends = np.append(0, np.cumsum(long))
-        flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(places[index] - ends[:-1], long) + np.arange(ends[-1])]
-        return flat, ends[at]
+        numbers, new = self._chunks.look_up(cut.flatten())
+        numbers = numbers.astype(np.int64)
+        plain = np.array([len(c.strip()) == len(c) for c in new], bool)
+
+        # The first chunk of a text has no space before it.
+        firsts = self._chunks.strings.take(pa.array(numbers[at[:-1]])).to_numpy(zero_copy_only=False).tolist()
+        unsafe = np.append(self._chunks.sizes == 0, ~plain)[numbers]
+        unsafe[at[:-1]] = [n > 1 and (not c or c[-1].isspace()) for n, c in zip(np.diff(at).tolist(), firsts)]
+        unsafe = np.searchsorted(at, np.flatnonzero(unsafe), side="right") - 1
+        special = [i for i, t in enumerate(texts) if any(s in t for s in self.specials)]
+        alone = [[c] for c in firsts]
+        behind = np.ones(len(numbers), bool)
+        for i in np.unique(np.append(unsafe, special).astype(np.int64)).tolist():
+            alone[i], behind[at[i] : at[i + 1]] = self._cut_any(texts[i]), False
+
+        known = [" " + c for c, p in zip(new, plain.tolist()) if p]
+        ids, sizes = self.encode_chunks([*known, *chain.from_iterable(alone)])
+        new_sizes = np.zeros(len(new), np.int64)
+        new_sizes[plain] = sizes[: len(known)]
+        new_ids = new_sizes.sum()
+        self._chunks.add(ids[:new_ids], new_sizes)
+
+        # Behind the memory stand the ids of first chunks and of texts cut with care.
+        numbers[~behind] = 0
+        numbers[at[:-1]] = len(self._chunks.sizes) + np.arange(len(texts))
+        sizes = np.append(self._chunks.sizes, sums(sizes[len(known) :], np.array([*map(len, alone)], np.int64)))
+        long = sizes[numbers]
+        ids = np.append(self._chunks.ids, ids[new_ids:])[spans((np.cumsum(sizes) - sizes)[numbers], long)]
+        return ids, np.append(0, np.cumsum(long))[at]
 
     def decode(self, ids: list[int]) -> str:
         tokens = self.tokens
@@ -303,7 +359,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, column: str = "text") ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for rows, texts in text_slices(batches, column):
+        for rows, texts in text_slices(batches, column, ENCODE_CHARS):
             ids, at = encoder.encode(texts)
             column_of_ids = pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
             yield pa.RecordBatch.from_arrays([*rows.columns, column_of_ids], [*rows.schema.names, "ids"])

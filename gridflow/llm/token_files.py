@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.bpe import encoder_of, read_vocabulary
+from gridflow.llm.bpe import ENCODE_CHARS, encoder_of, read_vocabulary
 from gridflow.llm.common import map_batches, read_documents, stage, text_slices
 from gridflow.session import new_run_dir
 
@@ -135,7 +135,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         name, writer, total, part = f"{path}/tokens-{uuid.uuid4().hex}.zst", None, 0, None
         with store.open_output_stream(name, compression=None) as out:
             writer = TokenFileWriter(out)
-            for rows, texts in text_slices(batches):
+            for rows, texts in text_slices(batches, "text", ENCODE_CHARS):
                 part = rows.column("part")[0].as_py()
                 ids, at = encoder.encode(texts)
                 for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), at[:-1], at[1:]):
