@@ -101,6 +101,18 @@ def test_forecast_beats_seasonal_naive(spark, sf001):
     assert len(ok) > 0 and mape <= naive
 
 
+def test_forecaster_equals_least_squares_of_each_feed(spark):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame(rng.uniform(0.5, 1.5, (160, 5)), columns=[*models.FORECAST_FEATURES[1:], "_yn"])
+    rows = rows.assign(_one=1.0, _level=2.0, y=rows["_yn"] * 2, feed_code=["A", "B", "C", "D"] * 40)
+    rows["is_test"] = (rows.index >= 120) | (rows["feed_code"] == "D")  # D has nothing to learn from
+    got = models.fit_forecaster(spark.createDataFrame(rows)).toPandas().set_index("feed_code")
+    assert sorted(got.index) == ["A", "B", "C"]
+    for feed, own in rows[~rows["is_test"]].groupby("feed_code"):
+        want = np.linalg.lstsq(own[models.FORECAST_FEATURES].to_numpy(), own["_yn"].to_numpy(), rcond=None)[0]
+        assert np.allclose(got.loc[feed, [f"c{i}" for i in range(5)]].astype(float), want, atol=1e-3)
+
+
 def _auc(y, s) -> float:
     y = np.asarray(y, bool)
     r = pd.Series(np.asarray(s, float)).rank().to_numpy()
