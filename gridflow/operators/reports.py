@@ -9,7 +9,9 @@ Every reading counts as one hour, so MWh is a plain sum of MW readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.expressions import (
@@ -61,27 +63,30 @@ DAILY_VS_MONTHLY_COLUMNS = [
 ]
 
 
-def daily_generation_mix(silver: DataFrame) -> DataFrame:
-    """Daily energy per source for each feed.
+def daily_mix_measures(value: Callable[[str], Column] = F.col, counted: Column | None = None) -> list[Column]:
+    """The aggregates of the daily generation mix.
 
-    Gas, liquid fuel, coal, hydro and generation sum their non-null values
-    (null when all are null); solar, wind and the HVDC import count null as 0.
+    ``value`` gives a source's value in a row (default: its column), and ``counted``
+    tells which rows count as records (default: all). Gas, liquid fuel, coal, hydro and
+    generation sum their non-null values (null when all are null); solar, wind and the
+    HVDC import count null as 0.
     """
-    return (
-        silver.groupBy("feed_code", day_of("datetime").alias("day"))
-        .agg(
-            round_half_away(sum_or_null("gas")).alias("total_gas_mwh"),
-            round_half_away(sum_or_null("liquid_fuel")).alias("total_liquid_fuel_mwh"),
-            round_half_away(sum_or_null("coal")).alias("total_coal_mwh"),
-            round_half_away(sum_or_null("hydro")).alias("total_hydro_mwh"),
-            round_half_away(sum_zero_filled("solar")).alias("total_solar_mwh"),
-            round_half_away(sum_zero_filled("wind")).alias("total_wind_mwh"),
-            round_half_away(sum_zero_filled("india_bheramara_hvdc")).alias("total_import_hvdc_mwh"),
-            round_half_away(sum_or_null("generation_mw")).alias("total_generation_mwh"),
-            F.count("*").alias("record_count"),
-        )
-        .select(*DAILY_MIX_COLUMNS)
-    )
+    return [
+        round_half_away(sum_or_null(value("gas"))).alias("total_gas_mwh"),
+        round_half_away(sum_or_null(value("liquid_fuel"))).alias("total_liquid_fuel_mwh"),
+        round_half_away(sum_or_null(value("coal"))).alias("total_coal_mwh"),
+        round_half_away(sum_or_null(value("hydro"))).alias("total_hydro_mwh"),
+        round_half_away(sum_zero_filled(value("solar"))).alias("total_solar_mwh"),
+        round_half_away(sum_zero_filled(value("wind"))).alias("total_wind_mwh"),
+        round_half_away(sum_zero_filled(value("india_bheramara_hvdc"))).alias("total_import_hvdc_mwh"),
+        round_half_away(sum_or_null(value("generation_mw"))).alias("total_generation_mwh"),
+        (F.count("*") if counted is None else F.count_if(counted)).alias("record_count"),
+    ]
+
+
+def daily_generation_mix(silver: DataFrame) -> DataFrame:
+    """Daily energy per source for each feed."""
+    return silver.groupBy("feed_code", day_of("datetime").alias("day")).agg(*daily_mix_measures()).select(*DAILY_MIX_COLUMNS)
 
 
 def any_positive(c: str) -> F.Column:

@@ -55,19 +55,26 @@ def with_prev_time(df: DataFrame, key: str = "feed_code", ts: str = "datetime",
     return joined.withColumn(out, F.coalesce("_lag", "_prev_last")).drop("_k", "_day", "_lag", "_prev_last")
 
 
+def with_running_sums(df: DataFrame, values: dict[str, Column], key: str = "feed_code", ts: str = "datetime") -> DataFrame:
+    """Add, per row, the sum of each value over the same feed's rows up to and
+    including it, in ``ts`` order. Values are never null."""
+    d = _with_day(df, ts, key).withColumns({f"_v_{name}": value for name, value in values.items()})
+    w = Window.partitionBy("_k", "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    local = d.withColumns({f"_local_{name}": F.sum(f"_v_{name}").over(w) for name in values})
+    days = d.groupBy("_k", "_day").agg(*[F.sum(f"_v_{name}").alias(f"_n_{name}") for name in values])
+    wd = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(f"_n_{name}").over(wd), F.lit(0)).alias(f"_before_{name}") for name in values]
+    joined = local.join(days.select("_k", "_day", *before), ["_k", "_day"], "left")
+    sums = {name: F.col(f"_before_{name}") + F.col(f"_local_{name}") for name in values}
+    return joined.withColumns(sums).drop("_k", "_day", *[f"{part}{name}" for name in values for part in ("_v_", "_local_", "_before_")])
+
+
 def with_running_count(
     df: DataFrame, flag: Column, key: str = "feed_code", ts: str = "datetime", out: str = "running"
 ) -> DataFrame:
     """Add, per row, how many rows of the same feed up to and including it have
     ``flag`` true, in ``ts`` order."""
-    d = _with_day(df, ts, key).withColumn("_f", F.when(flag, 1).otherwise(0))
-    w = Window.partitionBy("_k", "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    local = d.withColumn("_local", F.sum("_f").over(w))
-    days = d.groupBy("_k", "_day").agg(F.sum("_f").alias("_n"))
-    wd = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("_k", "_day", F.coalesce(F.sum("_n").over(wd), F.lit(0)).alias("_offset"))
-    joined = local.join(days, ["_k", "_day"], "left")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_k", "_day", "_f", "_local", "_offset")
+    return with_running_sums(df, {out: F.when(flag, 1).otherwise(0)}, key, ts)
 
 
 def with_neighbours(

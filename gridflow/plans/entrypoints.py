@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.operators import analytics, approx, audits, declared, models, monitoring, reports
+from gridflow.operators import analytics, approx, audits, declared, history, models, monitoring, national, reports
 from gridflow.operators.silver import build_silver
-from gridflow.plans import archive, backfill, database, declared_load, incremental, jobs, replay, withdraw
+from gridflow.plans import archive, backfill, database, declared_load, delivery, incremental, jobs, recovery, replay, withdraw
 from gridflow.plans.lakehouse import Lakehouse
 from gridflow.session import new_run_dir
 from gridflow.sources import jdbc
@@ -202,6 +202,26 @@ def run_readings_outside_service(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.readings_outside_service(silver_of(spark, folder), _feeds(spark, folder))
 
 
+def run_national_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    return national.national_monthly_report(silver_of(spark, folder), _feeds(spark, folder))
+
+
+def run_area_outage_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the outage events of all feeds, then merge them by area."""
+    lake = fresh_lakehouse(spark, "incidents")
+    events = lake.stage(analytics.load_shedding_events(silver_of(spark, folder)))
+    return national.area_outage_incidents(events, _feeds(spark, folder))
+
+
+def run_monthly_summary_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_summary_revisions(silver_of(spark, folder), grid_tables(spark, folder).landed_files)
+
+
+def run_path_differences_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return history.path_differences_daily(t.raw_readings, t.landed_files)
+
+
 # -- source-quality audits ------------------------------------------------------
 
 
@@ -240,6 +260,11 @@ def run_arrival_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audits.arrival_volume_daily(t.raw_readings, t.landed_files, silver_of(spark, folder))
 
 
+def run_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = grid_tables(spark, folder)
+    return delivery.delivery_audit(t.landed_files, t.file_notices, t.raw_readings)
+
+
 # -- the declared-table load ------------------------------------------------------
 
 
@@ -312,6 +337,14 @@ def run_withdraw_file(spark: SparkSession, folder: str) -> DataFrame:
     return withdraw.withdraw_file(lake, withdraw.file_with_most_readings(lake.read_silver()))
 
 
+def run_header_recovery_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all layers, then add what files with another header still hold."""
+    lake = fresh_lakehouse(spark, "recovery")
+    tables = grid_tables(spark, folder)
+    jobs.full_rebuild(tables, lake)
+    return recovery.recover_by_header(tables, lake)
+
+
 # -- sketches and samples --------------------------------------------------------
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from gridflow.operators import analytics, audits, declared, reports
+from gridflow.operators import analytics, audits, declared, history, national, reports
 from gridflow.plans import entrypoints as ep
-from gridflow.plans import incremental, jobs, replay
+from gridflow.plans import delivery, incremental, jobs, recovery, replay
 from gridflow.operators.declared import DECLARED_COLUMNS
 from gridflow.operators.silver import SILVER_READINGS_SQL
 from tests.helpers import assert_same_rows, duck
@@ -56,6 +56,12 @@ CASES = {
     "full_rebuild": (ep.run_full_rebuild, jobs.FULL_REBUILD_SQL),
     "build_gold": (ep.run_build_gold, jobs.BUILD_GOLD_SQL),
     "layer_row_counts": (ep.run_layer_row_counts, jobs.LAYER_ROW_COUNTS_SQL),
+    "national_monthly_report": (ep.run_national_monthly_report, national.NATIONAL_MONTHLY_REPORT_SQL),
+    "area_outage_incidents": (ep.run_area_outage_incidents, national.AREA_OUTAGE_INCIDENTS_SQL),
+    "monthly_summary_revisions": (ep.run_monthly_summary_revisions, history.MONTHLY_SUMMARY_REVISIONS_SQL),
+    "path_differences_daily": (ep.run_path_differences_daily, history.PATH_DIFFERENCES_DAILY_SQL),
+    "delivery_audit": (ep.run_delivery_audit, delivery.DELIVERY_AUDIT_SQL),
+    "header_recovery_load": (ep.run_header_recovery_load, recovery.HEADER_RECOVERY_SQL),
     "append_and_refresh": (ep.run_append_and_refresh, incremental.APPEND_AND_REFRESH_SQL),
 }
 
