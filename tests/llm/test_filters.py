@@ -66,13 +66,23 @@ def test_items_with_edits_all_over_are_found_beside_exact_copies(spark):
     assert (found[3, 2]["score"], found[4, 1]["score"]) == (1.0, 41 / 80)
 
 
-def test_pipeline_keeps_clean_documents(spark, data_root):
-    """Every stage but the last keeps the columns; what it drops is mostly what the labels reject."""
-    folder = f"{data_root}/sf0.01"
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    kept = corpus_pipeline.run(spark, folder)
+def test_pipeline_keeps_clean_documents(spark, data_root, tmp_path):
+    """Every stage but the last keeps the columns; what it drops is mostly what the labels reject.
+
+    Made-up rows without a text, words or id, a repeated row, and columns named like scores go along.
+    """
+    tables = {name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels", "benchmark")}
+    docs, labels = tables["documents"], tables["labels"]
+    clean = docs.join(labels.where("quality = 1 AND toxic = 0").select("doc_id"), "doc_id").where("n_chars > 500").orderBy("doc_id").first()
+    odd = [(-1, None), (-2, ""), (-3, " \n"), (None, prose(5, 200)), (clean["doc_id"], clean["text"])]
+    rows = spark.createDataFrame([(i, t, clean["lang"] if i == clean["doc_id"] else None, clean["source"] if t else None, clean["n_chars"]) for i, t in odd], docs.schema)
+    tables["documents"] = docs.union(rows).selectExpr("*", "'own' AS Score", "'own' AS quality_score")
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
     left = labels.join(kept.select("doc_id"), "doc_id")
-    assert set(kept.columns) == {*docs.columns, "ids"} - {"text"}
+    assert set(kept.columns) == {*tables["documents"].columns, "ids"} - {"text"}
+    assert kept.where("Score = 'own' AND quality_score = 'own'").count() == kept.count() > 0
+    assert kept.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
     assert left.where("quality = 0").count() <= 2
     assert left.where("quality = 1 AND toxic = 0").count() > 0.85 * labels.where("quality = 1 AND toxic = 0").count()
