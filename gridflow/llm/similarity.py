@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ from gridflow.llm.words import mix, shingles, word_hashes
 FRAGMENT_BITS = 3
 OVERLAP_FRAGMENTS = 1 << FRAGMENT_BITS
 
+#: Pieces are grouped in so many passes, one after another, so that only a part of
+#: them is in the shuffle files at a time.
+PIECE_PASSES = 4
+
 #: Size classes grow by this factor; it must be at least 100 / percent.
 CLASS_GROWTH = 1.5
 
@@ -223,17 +228,13 @@ def linked_members(compared: DataFrame, percent: int) -> DataFrame:
     return near.union(far.select("x", "y"))
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included. A null text, or one without words, has no shingles and stands
-    alone; so does a row whose group has no other ``doc_id``. Repeated rows come
-    out as often as they went in.
-    """
-    described = stage(shingle_sets(docs, length, percent), "shingles")
+def pairs_with_leaders(described: DataFrame, number: int) -> DataFrame:
+    """``a, b``: the sets that share a piece, each with the leader of that piece, for the
+    pieces of one pass."""
+    of_pass = F.filter("pieces", lambda piece: F.pmod(piece, F.lit(PIECE_PASSES)) == number)
     rows = (
         described.where("size(pieces) > 0")
+        .select("node", of_pass.alias("pieces"))
         .groupBy("node")
         .agg(F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
         # The more copies, the smaller the key: three bits above the 60 of the node.
@@ -243,8 +244,21 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     )
     shared = rows.groupBy("piece").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader < other")
     node_of = lambda key: F.col(key).bitwiseAND((1 << 60) - 1)
-    stars = rows.join(shared.select("piece", "leader"), "piece").where("key <> leader")
-    stars = stage(stars.select(node_of("leader").alias("a"), node_of("key").alias("b")).distinct(), "stars")
+    pairs = rows.join(shared.select("piece", "leader"), "piece").where("key <> leader")
+    return pairs.select(node_of("leader").alias("a"), node_of("key").alias("b")).distinct()
+
+
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
+    included. A null text, or one without words, has no shingles and stands
+    alone; so does a row whose group has no other ``doc_id``. Repeated rows come
+    out as often as they went in.
+    """
+    described = stage(shingle_sets(docs, length, percent), "shingles")
+    passes = [stage(pairs_with_leaders(described, k), "leaders") for k in range(PIECE_PASSES)]
+    stars = stage(reduce(DataFrame.union, passes).distinct(), "stars")
 
     compared_nodes = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = described.join(compared_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
