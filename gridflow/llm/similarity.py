@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm.common import map_batches, read_documents, stage, text_slices
+from gridflow.llm.common import map_batches, read_documents, stage, staged_for_now, text_slices
 from gridflow.llm.components import connected_components
 from gridflow.llm.words import mix, shingles, word_hashes
 
@@ -40,6 +41,13 @@ OVERLAP_FRAGMENTS = 1 << FRAGMENT_BITS
 #: Size classes grow by this factor; it must be at least 100 / percent.
 CLASS_GROWTH = 1.5
 
+#: One pass over the pairs repeats sets of at most this share of all shingles, or of
+#: this number of shingles if that is more. There are never more passes than the last figure.
+PASS_SHARE, PASS_SHINGLES, MOST_PASSES = 0.25, 4_000_000, 32
+
+#: Pieces are grouped in so many passes.
+PIECE_PASSES = 4
+
 
 def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
     """``(largest size, fragments)`` of each class of set sizes, up to ``largest``.
@@ -185,8 +193,9 @@ def differences_from_middle(compared: DataFrame) -> DataFrame:
     return found.union(middles.select("a", "a", "n_a", F.sort_array("middle")))
 
 
-def linked_members(compared: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that connect the sets of groups whose members aren't all linked to their leader.
+def linked_members(rows: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect the sets of groups whose members aren't all linked to their
+    leader, from the staged ``differences_from_middle``.
 
     Let ``d(x)`` be the number of shingles in which ``x`` differs from the middle of its
     group. ``x`` and ``y`` link if they differ in at most ``r (|x| + |y|)`` shingles, with
@@ -200,7 +209,7 @@ def linked_members(compared: DataFrame, percent: int) -> DataFrame:
       have to be joined. Behind the first common one, both must still have ``c - 1`` others.
     """
     unlike, alike = 100 + percent, 100 - percent  # whole numbers keep the limit exact
-    rows = stage(differences_from_middle(compared).withColumn("room", F.col("n") * alike - F.size("differing") * unlike), "differences")
+    rows = rows.withColumn("room", F.col("n") * alike - F.size("differing") * unlike)
     cores = rows.groupBy("a").agg(F.max(F.struct("room", "node")).alias("core"))
     rows = rows.join(cores, "a").withColumn("inside", F.col("room") + F.col("core.room") >= 0)
     near = rows.where("inside AND node <> core.node").select(F.col("core.node").alias("a"), F.col("node").alias("b"))
@@ -223,6 +232,55 @@ def linked_members(compared: DataFrame, percent: int) -> DataFrame:
     return near.union(far.select("x", "y"))
 
 
+def pairs_with_leaders(described: DataFrame) -> DataFrame:
+    """``a, b``: the leader of each group of sets that share a piece, with each other member.
+
+    The pieces take more room than anything else here, so a part of them is shuffled at a time.
+    """
+    nodes = (
+        described.where("size(pieces) > 0")
+        .groupBy("node")
+        .agg(F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
+        # The more copies, the smaller the key: three bits above the 60 of the node.
+        .select(F.expr("shiftleft(7 - least(7, CAST(log2(copies) AS BIGINT)), 60) + node").alias("key"), "pieces")
+    )
+    node_of = lambda key: F.col(key).bitwiseAND((1 << 60) - 1)
+    found = []
+    with staged_for_now(nodes, "nodes") as nodes:
+        for number in range(PIECE_PASSES):
+            some = F.filter("pieces", lambda piece: F.pmod(piece, F.lit(PIECE_PASSES)) == number)
+            rows = nodes.select("key", F.explode(some).alias("piece")).repartition("piece")  # shuffled once, for both the grouping and the join
+            shared = rows.groupBy("piece").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader < other")
+            stars = rows.join(shared.select("piece", "leader"), "piece").where("key <> leader")
+            found.append(stage(stars.select(node_of("leader").alias("a"), node_of("key").alias("b")).distinct(), "pairs"))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def count_passes(stars: DataFrame, described: DataFrame) -> int:
+    """How many passes over ``stars`` keep what one pass repeats in proportion to the texts."""
+    sizes = described.groupBy("node").agg(F.first("n_shingles").alias("n"))
+    ends = stars.select(F.explode(F.array("a", "b")).alias("node"))
+    repeated = ends.join(sizes, "node").agg(F.sum("n")).first()[0] or 0
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(1, min(MOST_PASSES, math.ceil(repeated / max(PASS_SHARE * total, PASS_SHINGLES))))
+
+
+def links_of_groups(stars: DataFrame, fragments: DataFrame, percent: int, passes: int) -> DataFrame:
+    """``a, b``: links that connect all linked sets of the leaders ``a`` and members ``b``.
+
+    A set is repeated for each of its leaders, and so are its differences from them. The
+    groups are therefore dealt over passes, and each pass leaves only its links behind.
+    """
+    found = []
+    for number in range(passes):
+        some = stars.where(F.pmod(F.xxhash64("a"), F.lit(passes)) == number)
+        with staged_for_now(compare_with_leaders(some, fragments, percent), "compared") as compared:
+            with staged_for_now(differences_from_middle(compared), "differences") as differences:
+                near = compared.where("linked").select("a", "b")
+                found.append(stage(near.union(linked_members(differences, percent)), "links"))
+    return reduce(DataFrame.union, found)
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -232,25 +290,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     out as often as they went in.
     """
     described = stage(shingle_sets(docs, length, percent), "shingles")
-    rows = (
-        described.where("size(pieces) > 0")
-        .groupBy("node")
-        .agg(F.first("pieces").alias("pieces"), F.count("*").alias("copies"))
-        # The more copies, the smaller the key: three bits above the 60 of the node.
-        .withColumn("key", F.expr("shiftleft(7 - least(7, CAST(log2(copies) AS BIGINT)), 60) + node"))
-        .select("key", F.explode("pieces").alias("piece"))
-        .repartition("piece")  # shuffled once, for both the grouping and the join
-    )
-    shared = rows.groupBy("piece").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader < other")
-    node_of = lambda key: F.col(key).bitwiseAND((1 << 60) - 1)
-    stars = rows.join(shared.select("piece", "leader"), "piece").where("key <> leader")
-    stars = stage(stars.select(node_of("leader").alias("a"), node_of("key").alias("b")).distinct(), "stars")
+    stars = stage(pairs_with_leaders(described), "stars")
 
     compared_nodes = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = described.join(compared_nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     fragments = stage(set_fragments(docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), length), "fragments")
-    compared = stage(compare_with_leaders(stars, fragments, percent), "compared")
-    groups = connected_components(compared.where("linked").select("a", "b").union(linked_members(compared, percent)))
+    groups = connected_components(links_of_groups(stars, fragments, percent, count_passes(stars, described)))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

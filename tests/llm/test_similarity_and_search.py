@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from itertools import combinations
 
@@ -12,6 +13,7 @@ from tests.llm.rows import documents, prose
 
 from gridflow.llm import search, similarity
 from gridflow.llm.components import connected_components
+from gridflow.session import shared_dir
 
 
 def shingle_set(text: str | None, length: int) -> frozenset:
@@ -50,6 +52,24 @@ def test_groups_equal_brute_force(spark, length, percent):
     assert sorted(map(tuple, got.collect())) == groups_by_brute_force(texts, length, percent)
 
 
+def test_passes_leave_only_links_behind(spark, monkeypatch):
+    """Groups dealt over several passes: the same result, and no table of pairs stays on disk."""
+    monkeypatch.setattr(similarity, "PASS_SHINGLES", 1)
+    monkeypatch.setattr(similarity, "PASS_SHARE", 1.0)
+    folder = f"{shared_dir(spark).removeprefix('file:')}/gridflow-runs"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    rng = random.Random(6)
+    texts = []
+    for seed in range(3):
+        base = prose(seed, 120)
+        texts += [base, *(edited(base, rng.randrange(9), rng) for _ in range(3))]
+    got = similarity.similar_groups(documents(spark, texts))
+    assert sorted(map(tuple, got.collect())) == groups_by_brute_force(texts, 5, 80)
+    left = [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before]
+    assert left.count("links") > 1
+    assert not {"compared", "differences"} & set(left)
+
+
 def test_one_document_of_each_group_stays(spark):
     base = prose(4, 200)
     docs = documents(spark, [base, base + " end", None, None, prose(5, 50), ""])
