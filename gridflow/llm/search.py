@@ -49,8 +49,10 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, w
     """Each query's ``k`` best rows of one block (ties: smaller ids), its own id left out."""
     postings = []
     for term in range(min(queries.shape[1], weights.shape[1])):
-        rows = np.flatnonzero(weights[:, term])
-        postings.append((rows, weights[rows, term]))
+        values = weights[:, term].copy()
+        rows = np.flatnonzero(values)
+        # A term that most rows hold is added faster with its zeros than by row numbers.
+        postings.append((slice(None), values) if 2 * len(rows) > len(values) else (rows, values[rows]))
     for query_id, query in zip(query_ids.tolist(), queries):
         scores = np.zeros(len(ids), np.int64)
         for term in np.flatnonzero(query[: len(postings)]):
@@ -82,7 +84,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
     groups = max(1, math.ceil(asking.count() / QUERY_ROWS))
     queries = map_batches(asking.repartition(groups), _pack, "block binary").select(F.col("block").alias("queries"), every_part.alias("part"))
-    cells = candidates.join(queries, "part")
+    # Every part meets all queries, so they outgrow by far what Spark expects of them: never broadcast them.
+    # The repartitioning gives each block a task of its own.
+    cells = candidates.repartition(blocks, "part").join(queries.repartition(blocks, "part").hint("merge"), "part")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -102,3 +102,11 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == want
     assert search.top_k(table.limit(0), F.lit(True)).count() == 0
     assert search.top_k(table.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_top_k_broadcasts_no_queries(spark):
+    """A few queries come to as many rows as there are blocks of candidates, each a large one."""
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(200)], "vec_id long, embedding array<float>")
+    found = search.top_k(table, F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
