@@ -130,3 +130,15 @@ def test_classifier_auc(spark, sf001):
     assert c["p_shed"].between(0, 1).all()
     auc = _auc(c.label, c.p_shed)
     assert auc >= 0.7 and auc >= _auc(m.label, baseline)
+
+
+def test_hour_grid_is_not_broadcast(spark):
+    """Two readings a year apart span thousands of hours, though they are one row when Spark plans."""
+    rows = [("A", f"202{year}-01-01 00:30:00", 5.0, 5.0, 0.0) for year in (3, 4)]
+    silver = spark.createDataFrame(rows, "feed_code string, at string, demand_mw double, generation_mw double, load_shedding double")
+    silver = silver.withColumn("datetime", F.col("at").cast("timestamp_ntz"))
+    hourly = analytics.hourly_resample(silver)
+    assert hourly.count() == 365 * 24 + 1
+    observed = hourly.where("avg_demand_mw IS NOT NULL")
+    assert len(observed.collect()) == 2
+    assert "Broadcast" not in observed._jdf.queryExecution().executedPlan().toString()
