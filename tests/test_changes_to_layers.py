@@ -159,3 +159,23 @@ def test_workbooks_reach_silver_through_csv_files(spark):
             ("A", dt.datetime(2024, 1, 1, 1), 12.5, None, "good.xlsx"),
         ]
     assert lake.read_gold("daily_generation_mix").agg(F.sum("record_count")).first()[0] == 2
+
+
+def test_batches_do_not_read_the_raw_lines_again(spark):
+    files = [(f"{day}.csv", day) for day in (1, 2, 3)]
+    raw = raw_lines(spark, [(name, 1, "A", f"2024-01-0{day} 10:00:00", "5") for name, day in files])
+    reads = []
+
+    class Tables:
+        landed_files = landed_entries(spark, files)
+
+        @property
+        def raw_readings(self):
+            reads.append(1)
+            return raw
+
+    lake = ep.fresh_lakehouse(spark, "readonce")
+    statuses = incremental.append_and_refresh(Tables(), lake, files_per_batch=1)
+    assert sorted((r["file_name"], r["lines_added"], r["months_touched"]) for r in statuses.collect()) == [(name, 1, 1) for name, _ in files]
+    assert lake.read_silver().count() == 3
+    assert len(reads) == 1
