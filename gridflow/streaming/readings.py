@@ -118,15 +118,14 @@ class ReadingStreamJob:
     # -- per micro-batch ------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Only the typed lines are kept: the raw ones are read once, to type them.
+        classified = classify_lines(batch, self.tables.landed_files).persist()
         try:
-            self._process(batch, batch_id)
+            self._process(classified, batch_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.tables.landed_files
-        classified = classify_lines(batch, landed).persist()
+    def _process(self, classified: DataFrame, batch_id: int) -> None:
         candidates = classified.where(F.col("reason").isNull()).drop("reason")
         days = self.lake.stage(candidates.select("feed_code", day_of("datetime").alias("day")).distinct())
         months = [r["month"] for r in days.select(month_of("day").alias("month")).distinct().collect()]
@@ -138,7 +137,6 @@ class ReadingStreamJob:
         self.silver_state.write(to_silver_rows(new).withColumn("month", month_of("datetime")), batch_id)
         if "quarantine" in self.outputs:
             self._quarantine(classified, batch_id)
-        classified.unpersist()
 
         silver = self._of_days(self.silver_state.read(), days, months).select(*SILVER_COLUMNS)
         if "daily" in self.outputs:
@@ -146,7 +144,7 @@ class ReadingStreamJob:
         if "hourly" in self.outputs:
             self.hourly_log.write(hourly_windows(silver).withColumn("day", day_of("window_start")), batch_id)
         if "freshness" in self.outputs:
-            self.freshness_log.write(freshness_parts(silver, landed), batch_id)
+            self.freshness_log.write(freshness_parts(silver, self.tables.landed_files), batch_id)
 
     def _of_days(self, state: DataFrame, days: DataFrame, months: list) -> DataFrame:
         """The state of some feed-days; only their months are read."""

@@ -60,6 +60,16 @@ def test_finished_batches_are_folded(spark):
     assert spark.sql(f"SHOW PARTITIONS {lake.table('gold', 'numbers')}").count() <= 4
 
 
+def test_a_batch_that_reads_earlier_ones_is_written_once(spark, monkeypatch):
+    lake = ep.fresh_lakehouse(spark, "oncetest")
+    log = BatchLog(lake, "silver", "numbers", ("part",))
+    monkeypatch.setattr(lake, "stage", None)
+    log.write(spark.createDataFrame([(1, 1), (2, 2)], "part int, value int"), 0)
+    for _ in range(2):  # the second time, the batch runs again
+        log.write(log.before(1).select("part", (F.col("value") + 10).alias("value")), 1)
+    assert sorted(map(tuple, log.read().select("part", "value", "batch_id").collect())) == [(1, 1, 0), (1, 11, 1), (2, 2, 0), (2, 12, 1)]
+
+
 def test_topic_records_are_kept_once(spark):
     """Records as a topic delivers them, some delivered again in a later batch."""
     at = lambda second: dt.datetime(2024, 1, 1, 0, 0, second)
