@@ -7,7 +7,9 @@ import datetime as dt
 import io
 import uuid
 import zipfile
+from decimal import Decimal
 from types import SimpleNamespace
+from xml.etree import ElementPath
 from xml.sax.saxutils import escape
 
 import pytest
@@ -23,6 +25,7 @@ from gridflow.plans.withdraw import withdraw_file
 from gridflow.schema import EXPECTED_HEADER, READING_FIELDS
 from gridflow.sources.archive import read_lines
 from gridflow.sources.csv import csv_inferred_scan
+from gridflow.sources.workbook import _reading_text, sheet_rows
 
 GOLD = ("daily_generation_mix", "monthly_demand_summary", "daily_vs_monthly")
 
@@ -137,6 +140,15 @@ def workbook(rows: list[list], sheet: str = "Sheet1") -> bytes:
     return out.getvalue()
 
 
+def test_cells_are_found_without_parsing_paths(monkeypatch):
+    content = workbook([READING_FIELDS, ["A", 45292.5, 1e-07, None, "x"]])
+    monkeypatch.setattr(ElementPath, "findtext", None)
+    header, row = sheet_rows(content)
+    assert header == READING_FIELDS
+    assert row[:5] == ["A", Decimal("45292.5"), Decimal("1e-07"), None, "x"]
+    assert _reading_text("gas", row[2]) == "0.0000001"
+
+
 def test_workbooks_reach_silver_through_csv_files(spark):
     row = lambda at, generation, remark=None: ["a", at, generation, *[1.0] * 12, remark]
     good = workbook([READING_FIELDS, row(45292.0, 1e-05, 'two\nlines, "quoted"'), row("2024-01-01 00:00:00", 9.0), row(45292.041666666664, 12.5), row("later", 1.0)])
