@@ -46,11 +46,9 @@ def bronze_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     on the raw feed code and instant text, keeping the first whole line."""
     lines = raw.join(files.select("file_name", "arrival"), "file_name", "inner")
     # Ties on a repeated line number go to the same copy silver would prefer.
-    typed = lines.withColumns({f"_t_{m}": parse_measure(m) for m in MEASURES}).withColumn(
-        "_t_remarks", clean_remark("remarks")
-    ).withColumn("_ragged", F.col("n_fields") != len(READING_FIELDS))
-    order = ["_ragged", "line_no", *[f"_t_{c}" for c in TIE_BREAK]]
-    kept = first_arrival(typed, ["file_name", "feed_code", "datetime"], order=order)
+    typed = {m: parse_measure(m) for m in MEASURES} | {"remarks": clean_remark("remarks")}
+    order = [F.col("n_fields") != len(READING_FIELDS), "line_no", *[typed[c] for c in TIE_BREAK]]
+    kept = first_arrival(lines, ["file_name", "feed_code", "datetime"], order=order)
     return kept.select(*BRONZE_COLUMNS)
 
 
