@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gridflow.operators.audits import duplicate_conflicts
 from gridflow.operators.silver import first_arrival
+from tests.helpers import landed_entries, raw_lines
 
 
 def physical(df) -> str:
@@ -17,3 +19,15 @@ def test_first_arrival_sorts_only_behind_the_shuffle(spark):
     read = physical(first).split("Exchange hashpartitioning(key")
     assert len(read) == 2 and "Sort" not in read[1]
     assert sorted(map(tuple, first.collect())) == [(0, 9), (1, 7), (2, 8)]
+
+
+def two_files(spark):
+    """Made-up readings: the second file repeats the first, the third has another value."""
+    lines = [(f, n, "A-1", f"2024-01-01 0{n}:00:00", "5" if f != "c.csv" else "6") for f in ("a.csv", "b.csv", "c.csv") for n in (1, 2)]
+    return raw_lines(spark, lines), landed_entries(spark, [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)])
+
+
+def test_conflicting_lines_are_grouped_behind_the_shuffle(spark):
+    found = duplicate_conflicts(*two_files(spark))
+    assert "=[feed_code" not in physical(found).split("Exchange hashpartitioning(feed_code")[-1]
+    assert [(r["n_lines"], r["n_files"], r["conflicting"], r["winner_file"]) for r in found.collect()] == [(3, 3, True, "a.csv")] * 2
