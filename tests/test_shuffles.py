@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gridflow.operators.audits import duplicate_conflicts
+from gridflow.operators.audits import duplicate_conflicts, duplicate_file_content
 from gridflow.operators.silver import first_arrival
 from tests.helpers import landed_entries, raw_lines
 
@@ -31,3 +31,10 @@ def test_conflicting_lines_are_grouped_behind_the_shuffle(spark):
     found = duplicate_conflicts(*two_files(spark))
     assert "=[feed_code" not in physical(found).split("Exchange hashpartitioning(feed_code")[-1]
     assert [(r["n_lines"], r["n_files"], r["conflicting"], r["winner_file"]) for r in found.collect()] == [(3, 3, True, "a.csv")] * 2
+
+
+def test_only_lines_of_like_files_are_compared_whole(spark):
+    found = duplicate_file_content(*two_files(spark))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("first(remarks") <= plan.count("LeftSemi")
+    assert [tuple(r) for r in found.collect()] == [("b.csv", "a.csv", 2)]
