@@ -17,7 +17,7 @@ from gridflow.operators.silver import build_silver
 from gridflow.plans import entrypoints as ep
 from gridflow.schema import EXPECTED_HEADER
 from gridflow.session import new_run_dir
-from gridflow.streaming.files import move_to_processed
+from gridflow.streaming.files import move_to_processed, stored_lines
 from gridflow.streaming.folder import WatchedFolder, folder_stream
 from gridflow.streaming.readings import ReadingStreamJob, combine_freshness, freshness_parts, hourly_windows
 from gridflow.streaming.state import BatchLog, newest
@@ -135,3 +135,16 @@ def test_moves_can_be_repeated(spark, tmp_path):
     drop(str(tmp_path), "a.csv", "x", 0)
     for _ in range(2):
         assert move_to_processed(spark, str(tmp_path), ["a.csv", "gone.csv"]) == [True, False]
+
+    for name in ("b.csv", "c.csv"):
+        (tmp_path / name).write_text("made up")
+    assert move_to_processed(spark, str(tmp_path), ["b.csv", "c.csv"] * 20) == [True] * 40
+
+
+def test_stored_lines_are_counted_for_one_batch(spark):
+    lake = ep.fresh_lakehouse(spark, "stored")
+    lake.create_layers()
+    assert stored_lines(lake, "first").count() == 0
+    rows = [("a.csv", "first"), ("a.csv", "first"), ("a.csv", "second"), ("b.csv", "second")]
+    lake.write_table("bronze", "readings_raw", spark.createDataFrame(rows, "file_name string, load_batch string"))
+    assert [tuple(r) for r in stored_lines(lake, "first").collect()] == [("a.csv", 2)]
